@@ -21,14 +21,21 @@ def sql_double(v: float) -> str:
     return f"({v!r}D)"
 
 
+def sql_array(values) -> str:
+    """A literal ``array<double>`` in SQL; NaN entries become NULL."""
+    items = ", ".join("CAST(NULL AS DOUBLE)" if float(v) != float(v) else sql_double(v) for v in values)
+    return f"array({items})"
+
+
 def feature_array(width: int, prefix: str = "x") -> Column:
     """The positional columns ``x0 … x<width-1>`` as one ``array<double>``, NaN as NULL.
 
-    Wide expressions are written as one SQL text: the JVM parses it in one call, where
-    composing a thousand Column objects would cost thousands of driver round trips.
+    Wide expressions are written as SQL text (one call into the JVM instead of thousands of
+    Column round trips) and kept compact: the columns are gathered once and NaN is mapped by
+    a lambda, so generated code stays far below the JVM method-size limit.
     """
-    items = ", ".join(f"nanvl(CAST(`{prefix}{j}` AS DOUBLE), CAST(NULL AS DOUBLE))" for j in range(width))
-    return F.expr(f"array({items})")
+    cols = ", ".join(f"CAST(`{prefix}{j}` AS DOUBLE)" for j in range(width))
+    return F.expr(f"transform(array({cols}), v -> nanvl(v, CAST(NULL AS DOUBLE)))")
 
 
 def has_nan(arr: Column) -> Column:

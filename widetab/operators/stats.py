@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widetab.functions.columns import sql_double
+from widetab.functions.columns import sql_array
 
 
 def exploded(df: DataFrame, features: str = "features", keep: tuple = ()) -> DataFrame:
@@ -78,31 +78,32 @@ def array_width(df: DataFrame, features: str = "features") -> int:
     return int(w or 0)
 
 
-def affine(features: Column | str, positions, fill=None, shift=None, scale=None) -> Column:
+def affine(features: str, positions, fill=None, shift=None, scale=None, width: int | None = None) -> Column:
     """``array((coalesce(x_j, fill_j) - shift_j) / scale_j for j in positions)``.
 
     Any of fill, shift and scale may be None. NULL stays NULL when there is no fill, and a
-    NaN fill (a feature never seen at fit time) gives NULL. Built as one SQL expression.
+    NaN statistic (a feature never seen at fit time) gives NULL. The statistics are literal
+    arrays (constant-folded once) applied by a lambda, so the plan stays small for any width.
     """
-    name = features if isinstance(features, str) else None
-    if name is None:
-        raise TypeError("affine takes the feature column name")
-    out = []
-    for k, j in enumerate(positions):
-        e = f"`{name}`[{int(j)}]"
-        if fill is not None and np.isnan(fill[k]):
-            out.append("CAST(NULL AS DOUBLE)")
-            continue
-        if fill is not None:
-            e = f"coalesce({e}, {sql_double(fill[k])})"
-        if shift is not None and shift[k] != 0.0:
-            e = f"({e} - {sql_double(shift[k])})"
-        if scale is not None and scale[k] != 1.0:
-            e = f"({e} / {sql_double(scale[k])})"
-        out.append(e)
-    if not out:
+    positions = [int(j) for j in positions]
+    if not positions:
         return F.expr("CAST(array() AS array<double>)")
-    return F.expr(f"array({', '.join(out)})")
+    base = f"`{features}`"
+    contiguous = positions == list(range(len(positions)))
+    if not contiguous or (width is not None and width != len(positions)):
+        base = f"transform({sql_int_array(positions)}, j -> {base}[j])"
+    e = "x"
+    if fill is not None:
+        e = f"coalesce({e}, {sql_array(fill)}[i])"
+    if shift is not None:
+        e = f"({e} - {sql_array(shift)}[i])"
+    if scale is not None:
+        e = f"({e} / {sql_array(scale)}[i])"
+    return F.expr(f"transform({base}, (x, i) -> {e})")
+
+
+def sql_int_array(values) -> str:
+    return "array(" + ", ".join(str(int(v)) for v in values) + ")"
 
 
 @dataclass
@@ -110,15 +111,16 @@ class MeanImputer:
     """Fills gaps with the fitted mean; features never present at fit time are dropped."""
     positions: np.ndarray
     means: np.ndarray
+    width: int
 
     @classmethod
     def fit(cls, df: DataFrame, features: str = "features", width: int | None = None) -> "MeanImputer":
         m = feature_moments(df, features, width)
         keep = m.present
-        return cls(positions=keep, means=m.mean[keep])
+        return cls(positions=keep, means=m.mean[keep], width=m.width)
 
     def column(self, features: str = "features") -> Column:
-        return affine(features, self.positions, fill=self.means)
+        return affine(features, self.positions, fill=self.means, width=self.width)
 
     def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
         return df.withColumn(features, self.column(features))
@@ -138,7 +140,7 @@ class StandardScaler:
         return cls(mean=np.nan_to_num(m.mean, nan=0.0), scale=sd)
 
     def column(self, features: str = "features") -> Column:
-        return affine(features, range(len(self.mean)), shift=self.mean, scale=self.scale)
+        return affine(features, range(len(self.mean)), shift=self.mean, scale=self.scale, width=len(self.mean))
 
     def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
         return df.withColumn(features, self.column(features))
@@ -154,6 +156,7 @@ class FillAndStandardize:
     positions: np.ndarray
     mean: np.ndarray
     scale: np.ndarray
+    width: int
 
     @classmethod
     def fit(cls, df: DataFrame, features: str = "features", width: int | None = None,
@@ -166,10 +169,10 @@ class FillAndStandardize:
         var_filled = np.nan_to_num(m.var[keep], nan=0.0) * m.n[keep] / max(rows, 1)
         sd = np.sqrt(var_filled)
         sd = np.where(sd == 0.0, 1.0, sd)
-        return cls(positions=keep, mean=m.mean[keep], scale=sd)
+        return cls(positions=keep, mean=m.mean[keep], scale=sd, width=m.width)
 
     def column(self, features: str = "features") -> Column:
-        return affine(features, self.positions, fill=self.mean, shift=self.mean, scale=self.scale)
+        return affine(features, self.positions, fill=self.mean, shift=self.mean, scale=self.scale, width=self.width)
 
     def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
         return df.withColumn(features, self.column(features))
@@ -191,7 +194,7 @@ class MeanMaxAbsScaler:
         return cls(mean=mean, scale=scale)
 
     def column(self, features: str = "features", fill_after: float | None = None) -> Column:
-        c = affine(features, range(len(self.mean)), shift=self.mean, scale=self.scale)
+        c = affine(features, range(len(self.mean)), shift=self.mean, scale=self.scale, width=len(self.mean))
         if fill_after is not None:
             c = F.transform(c, lambda x: F.coalesce(x, F.lit(float(fill_after))))
         return c
