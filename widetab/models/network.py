@@ -175,15 +175,17 @@ def adam_epoch(state: np.ndarray, spec: NetSpec, X, y, w, rng, step0: int):
 class Network:
     """A fitted network: spec and flattened parameters."""
 
-    def __init__(self, spec: NetSpec, params: np.ndarray):
+    def __init__(self, spec: NetSpec, params: np.ndarray, target_shift: float = 0.0, target_scale: float = 1.0):
         self.spec = spec
         self.params = params
+        self.target_shift = target_shift
+        self.target_scale = target_scale
 
     def outputs(self, X: np.ndarray) -> np.ndarray:
         out, _, _ = forward(unflatten(self.params, self.spec), X, self.spec)
         if self.spec.head == "softmax":
             return softmax(out)
-        return out
+        return out * self.target_scale + self.target_shift
 
     def predict(self, spark: SparkSession, rows: DataFrame, kind: str = "class", features: str = "features") -> DataFrame:
         """``(id, y)`` plus ``probability`` for softmax heads."""
@@ -208,10 +210,14 @@ class Network:
 
 
 def train_epochs(spark: SparkSession, train: DataFrame, spec: NetSpec, epochs: int, shards: int | None = None,
-                 on_epoch=None, label: str = "label", weight: str | None = None) -> Network:
-    """Train for ``epochs``; ``on_epoch(epoch, network)`` may return a score (kept by the caller).
-
-    Returns the network after the last epoch.
+                 on_epoch=None, label: str = "label", weight: str | None = None,
+                 target_shift: float = 0.0, target_scale: float = 1.0) -> Network:
+    """Train for at most ``epochs``.
+
+    ``on_epoch(epoch, network, mean_train_loss)`` runs after every epoch (to score a dev set,
+    keep the best weights, log); returning True stops training. Returns the last network.
+    Regression heads fit ``(label − target_shift) / target_scale`` and predict on the
+    original scale.
     """
     sc = spark.sparkContext
     if shards is None:
@@ -223,13 +229,16 @@ def train_epochs(spark: SparkSession, train: DataFrame, spec: NetSpec, epochs: i
         for c, v in spec.class_weights.items():
             cw = F.when(F.col(label) == c, F.lit(float(v))).otherwise(cw)
         wcol = cw
-    data = train.select("id", F.col(label).cast("double").alias("label"), wcol.alias("weight"), "features")
+    target = F.col(label).cast("double")
+    if spec.head in ("linear", "eps_insensitive"):
+        target = (target - F.lit(float(target_shift))) / F.lit(float(target_scale))
+    data = train.select("id", target.alias("label"), wcol.alias("weight"), "features")
     data = data.repartition(shards, F.pmod(F.xxhash64("id"), F.lit(shards)))
     width = spec.layers[0]
     params = flatten(init_params(spec))
     state = np.concatenate([params, np.zeros_like(params), np.zeros_like(params)])
     step = 0
-    net = Network(spec, params)
+    net = Network(spec, params, target_shift, target_scale)
     for epoch in range(epochs):
         sb = sc.broadcast((state, step))
 
@@ -263,14 +272,14 @@ def train_epochs(spark: SparkSession, train: DataFrame, spec: NetSpec, epochs: i
         parts = data.mapInPandas(run, "block int, n double, steps double, loss double, v array<double>")
         agg = parts.groupBy("block").agg(
             vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("v"),
-            F.sum("n").alias("n"), F.sum("steps").alias("steps"),
+            F.sum("n").alias("n"), F.sum("steps").alias("steps"), F.sum("loss").alias("loss"),
         ).collect()
         agg = sorted(agg, key=lambda r: r["block"])
         total_n = agg[0]["n"]
         state = np.concatenate([np.asarray(r["v"]) for r in agg]) / total_n
         step += int(round(agg[0]["steps"] / total_n))
         sb.unpersist()
-        net = Network(spec, state[: state.size // 3].copy())
-        if on_epoch is not None:
-            on_epoch(epoch, net)
+        net = Network(spec, state[: state.size // 3].copy(), target_shift, target_scale)
+        if on_epoch is not None and on_epoch(epoch, net, agg[0]["loss"] / total_n):
+            break
     return net

@@ -8,11 +8,14 @@ Design (one Spark job per tree level, however many trees grow together):
    bin, so splits can learn a default direction for it.
 2. For a level, each partition routes its rows through the partial trees (broadcast, model-
    sized), computes per-row statistics for the objective (gradient sums, Hessians, class
-   counts) in NumPy, and emits partial histograms ``(tree, node, feature, bin) → sums``.
-   Spark sums them (map-side combine, then one shuffle of at most nodes × features × bins
-   rows). A grouped-map step per (tree, node) — a group bounded by features × bins, never by
-   rows — takes cumulative sums over bins and scores every threshold in NumPy.
-3. Only the best split per node reaches the driver, which extends the trees.
+   counts) in NumPy, and emits its partial histograms ``(tree, node, feature, bin) → sums``,
+   fully combined within the partition. One shuffle keyed by (tree, node, feature block)
+   brings a block's partial histograms together; a grouped-map step sums them, takes
+   cumulative sums over bins and scores every threshold in NumPy. A group holds at most
+   partitions × block width × bins rows — bounded by the model, never by the row count — and
+   the blocks of one node are searched in parallel.
+3. Only the best split per (node, block) reaches the driver, which keeps the best per node
+   and extends the trees.
 
 Boosting keeps no per-row state between rounds: the executors recompute the margin of every
 row from the broadcast trees, so a lost executor recomputes its partition from the inputs.
@@ -302,28 +305,27 @@ class HistogramData:
         path = run_dir(spark, "histogram-data")
         src.mapInPandas(binning, schema).write.parquet(path)
         self.table = spark.read.parquet(path)
+        self.partitions = self.table.rdd.getNumPartitions()
 
     def bin_matrix(self, col: pd.Series) -> np.ndarray:
         return apply_bins(to_matrix(col, self.width), self.edges, self.n_bins)
 
 
-HIST_SCHEMA_BASE = [("tree", T.IntegerType()), ("node", T.IntegerType()), ("feature", T.IntegerType()),
-                    ("bin", T.IntegerType())]
-
-
-def _hist_schema(channels: int) -> T.StructType:
-    fields = [T.StructField(n, t, False) for n, t in HIST_SCHEMA_BASE]
-    fields += [T.StructField(f"c{i}", T.DoubleType(), False) for i in range(channels)]
-    return T.StructType(fields)
-
-
 class LevelGrower:
     """Grows a set of trees together, one Spark job per level."""
 
-    def __init__(self, data: HistogramData, obj: Objective, spec: GrowSpec, classes: int, seed: int = 0):
+    def __init__(self, data: HistogramData, obj: Objective, spec: GrowSpec, classes: int, seed: int = 0,
+                 feature_block: int = 128, collect_cells: int = 4_000_000):
         self.data, self.obj, self.spec, self.classes, self.seed = data, obj, spec, classes, seed
+        self.feature_block = feature_block
+        self.collect_cells = collect_cells
 
     def _histograms(self, trees: list[Tree], active: dict, margin_fn, weight_fn) -> DataFrame:
+        """Partial histograms, fully combined within each partition, keyed for the finder.
+
+        Rows: ``(tree, node, fblock, feature, bin, c0 … c{C-1})``; ``fblock`` groups features
+        into blocks so that the split search of one node spreads over several tasks.
+        """
         data, obj, spec = self.data, self.obj, self.spec
         nb, width, C, classes = data.n_bins, data.width, obj.channels, self.classes
         sc = data.spark.sparkContext
@@ -333,9 +335,11 @@ class LevelGrower:
         })
         per_round = obj.trees_per_round(classes)
         seed = self.seed
+        fb = self.feature_block
 
         def hist(it):
             st = state.value
+            acc: dict = {}
             for pdf in it:
                 if len(pdf) == 0:
                     continue
@@ -347,20 +351,17 @@ class LevelGrower:
                 margin = margin_fn(B, ids) if margin_fn is not None else np.zeros((len(y), max(classes, 1)))
                 w_base = weight_fn(B, ids, y, w0) if weight_fn is not None else w0
                 offs = np.arange(width, dtype=np.int64) * (nb + 1)
-                out = []
                 stats_cache = None
                 for t, arrays in enumerate(st["trees"]):
                     act = st["active"].get(t)
                     if not act:
                         continue
-                    w = w_base
                     if spec.bootstrap:
-                        w = w * poisson1(uniform01(np.full(len(ids), seed), np.full(len(ids), t), ids))
-                    if spec.bootstrap or stats_cache is None:
+                        w = w_base * poisson1(uniform01(np.full(len(ids), seed), np.full(len(ids), t), ids))
                         stats = row_statistics(obj, y, w, margin, classes)
-                        if not spec.bootstrap:
-                            stats_cache = stats
                     else:
+                        if stats_cache is None:
+                            stats_cache = row_statistics(obj, y, w_base, margin, classes)
                         stats = stats_cache
                     s_t = stats[:, t % per_round, :]
                     node = route(arrays, B, nb)
@@ -369,26 +370,31 @@ class LevelGrower:
                         if not m.any():
                             continue
                         sm = s_t[m]
-                        tot = sm.sum(axis=0)
-                        out.append(pd.DataFrame({"tree": [t], "node": [a], "feature": [-1], "bin": [0],
-                                                 **{f"c{i}": [tot[i]] for i in range(C)}}))
                         idx = (B[m] + offs).ravel()
                         u, inv = np.unique(idx, return_inverse=True)
-                        cols = {f"c{i}": np.bincount(inv, weights=np.repeat(sm[:, i], width), minlength=len(u))
-                                for i in range(C)}
-                        out.append(pd.DataFrame({
-                            "tree": np.full(len(u), t, dtype=np.int32), "node": np.full(len(u), a, dtype=np.int32),
-                            "feature": (u // (nb + 1)).astype(np.int32), "bin": (u % (nb + 1)).astype(np.int32),
-                            **cols}))
-                if out:
-                    yield pd.concat(out, ignore_index=True)
-
-        schema = _hist_schema(C)
-        sums = [F.sum(f"c{i}").alias(f"c{i}") for i in range(C)]
-        return data.table.mapInPandas(hist, schema).groupBy("tree", "node", "feature", "bin").agg(*sums)
+                        sums = np.stack([np.bincount(inv, weights=np.repeat(sm[:, i], width), minlength=len(u))
+                                         for i in range(C)], axis=1)
+                        acc.setdefault((t, a), []).append((u, sums))
+            for (t, a), parts in acc.items():
+                u = np.concatenate([p[0] for p in parts])
+                sums = np.concatenate([p[1] for p in parts])
+                uu, inv = np.unique(u, return_inverse=True)
+                tot = np.zeros((len(uu), C))
+                np.add.at(tot, inv, sums)
+                feat = (uu // (nb + 1)).astype(np.int32)
+                out = {"tree": np.full(len(uu), t, dtype=np.int32), "node": np.full(len(uu), a, dtype=np.int32),
+                       "fblock": (feat // fb).astype(np.int32), "feature": feat,
+                       "bin": (uu % (nb + 1)).astype(np.int32)}
+                out.update({f"c{i}": tot[:, i] for i in range(C)})
+                yield pd.DataFrame(out)
+
+        fields = [T.StructField(n, T.IntegerType(), False) for n in ("tree", "node", "fblock", "feature", "bin")]
+        fields += [T.StructField(f"c{i}", T.DoubleType(), False) for i in range(C)]
+        return data.table.mapInPandas(hist, T.StructType(fields))
 
     def _split_finder(self):
-        """Per-(tree, node) function: summed histogram rows → the node totals and best split."""
+        """Per-(tree, node, feature block) function: partial histogram rows → node totals and
+        the block's best split."""
         obj, spec, nb, C, seed = self.obj, self.spec, self.data.n_bins, self.obj.channels, self.seed
         width = self.data.width
         k, lam, alpha = obj.k, obj.lam, obj.alpha
@@ -400,38 +406,43 @@ class LevelGrower:
                 v = (Gt * Gt).sum(axis=-1) / den
             return np.where(den > 0, v, 0.0)
 
+        fb = self.feature_block
+
         def find(key, pdf):
-            t, a = int(key[0]), int(key[1])
+            t, a, blk = int(key[0]), int(key[1]), int(key[2])
+            start = blk * fb
+            nf = min(fb, width - start)
             chans = pdf[[f"c{i}" for i in range(C)]].to_numpy()
-            feat = pdf["feature"].to_numpy()
-            tot_rows = feat == -1
-            total = chans[tot_rows].sum(axis=0) if tot_rows.any() else np.zeros(C)
+            local = pdf["feature"].to_numpy() - start
+            flat_idx = local * (nb + 1) + pdf["bin"].to_numpy()
+            H = np.stack([np.bincount(flat_idx, weights=chans[:, i], minlength=nf * (nb + 1)) for i in range(C)],
+                         axis=1).reshape(nf, nb + 1, C)
+            total = H[local[0]].sum(axis=0)
             out = {"tree": [t], "node": [a], "gain": [0.0], "feature": [-1], "bin": [0], "missing_left": [False]}
             out.update({f"P{i}": [total[i]] for i in range(C)})
             out.update({f"L{i}": [0.0] for i in range(C)})
             out.update({f"R{i}": [0.0] for i in range(C)})
-            m = ~tot_rows
-            if not m.any():
-                return pd.DataFrame(out)
-            H = np.zeros((width, nb + 1, C))
-            H[feat[m], pdf["bin"].to_numpy()[m]] = chans[m]
             present = H[:, :nb, k + 2] > 0
             has = present.any(axis=1)
             lo = np.where(has, np.argmax(present, axis=1), 0)
             hi = np.where(has, nb - 1 - np.argmax(present[:, ::-1], axis=1), -1)
             cum = np.cumsum(H[:, :nb, :], axis=1)           # left side for threshold b
-            miss = H[:, nb, :]                               # (width, C)
+            miss = H[:, nb, :]                               # (features in block, C)
             tot = cum[:, -1, :] + miss
-            feats = np.flatnonzero(hi > lo)
-            if spec.max_features is not None and len(feats) > spec.max_features:
-                u = uniform01(np.full(len(feats), seed + 7), np.full(len(feats), t), np.full(len(feats), a), feats)
-                feats = feats[np.argsort(u, kind="stable")[: spec.max_features]]
-                feats.sort()
+            allowed = np.ones(nf, dtype=bool)
+            if spec.max_features is not None and spec.max_features < width:
+                everyone = np.arange(width)
+                u = uniform01(np.full(width, seed + 7), np.full(width, t), np.full(width, a), everyone)
+                chosen = np.zeros(width, dtype=bool)
+                chosen[np.argsort(u, kind="stable")[: spec.max_features]] = True
+                allowed &= chosen[start:start + nf]
+            feats = np.flatnonzero((hi > lo) & allowed)
             if len(feats) == 0:
                 return pd.DataFrame(out)
-            cand = np.zeros((width, nb), dtype=bool)
+            cand = np.zeros((nf, nb), dtype=bool)
             if spec.random_thresholds:
-                u = uniform01(np.full(len(feats), seed), np.full(len(feats), t), np.full(len(feats), a), feats)
+                g_feats = feats + start
+                u = uniform01(np.full(len(feats), seed), np.full(len(feats), t), np.full(len(feats), a), g_feats)
                 pick = lo[feats] + np.floor(u * (hi[feats] - lo[feats])).astype(np.int64)
                 cand[feats, pick] = True
             else:
@@ -455,7 +466,7 @@ class LevelGrower:
             if best[1] is None:
                 return pd.DataFrame(out)
             j, b, mleft, Lv, Rv = best[1]
-            out.update({"gain": [best[0]], "feature": [int(j)], "bin": [int(b)], "missing_left": [bool(mleft)]})
+            out.update({"gain": [best[0]], "feature": [int(j) + start], "bin": [int(b)], "missing_left": [bool(mleft)]})
             out.update({f"L{i}": [Lv[i]] for i in range(C)})
             out.update({f"R{i}": [Rv[i]] for i in range(C)})
             return pd.DataFrame(out)
@@ -464,17 +475,42 @@ class LevelGrower:
         fields += [f"P{i} double" for i in range(C)] + [f"L{i} double" for i in range(C)] + [f"R{i} double" for i in range(C)]
         return find, ", ".join(fields)
 
+    def _search(self, h: DataFrame, active: dict, find, schema):
+        """Best split per (tree, node, feature block).
+
+        Each partition emits its histograms already combined: at most active nodes × features ×
+        bins rows. When that bound times the partition count is below ``collect_cells``, the
+        partial histograms are collected and searched on the driver (no shuffle stage); above
+        it the search runs as a grouped map on the executors after one shuffle.
+        """
+        cells = sum(len(a) for a in active.values()) * self.data.width * (self.data.n_bins + 1)
+        if cells * self.data.partitions > self.collect_cells:
+            return h.groupBy("tree", "node", "fblock").applyInPandas(find, schema).collect()
+        # each partition emits at most `cells` combined rows, so the collected size is bounded
+        summed = h.toPandas()
+        out = []
+        for key, g in summed.groupby(["tree", "node", "fblock"], sort=False):
+            out.extend(find(key, g.reset_index(drop=True)).to_dict("records"))
+        return out
+
     def grow(self, n_trees: int, margin_fn=None, weight_fn=None) -> list[Tree]:
         obj, spec, C, classes = self.obj, self.spec, self.obj.channels, self.classes
         trees = [Tree() for _ in range(n_trees)]
         active = {t: {0} for t in range(n_trees)}
         find, schema = self._split_finder()
+        cnt = obj.k + 2
+        min_split = max(2, spec.min_samples_split)
         depth = 0
-        while any(active.values()):
+        while any(active.values()) and depth < spec.max_depth:
             h = self._histograms(trees, active, margin_fn, weight_fn)
-            if depth >= spec.max_depth:
-                h = h.filter(F.col("feature") == -1)
-            res = {(r["tree"], r["node"]): r for r in h.groupBy("tree", "node").applyInPandas(find, schema).collect()}
+            res = {}
+            for r in self._search(h, active, find, schema):
+                key = (r["tree"], r["node"])
+                cur = res.get(key)
+                if cur is None or (r["feature"] >= 0 and (
+                        cur["feature"] < 0 or r["gain"] > cur["gain"] + 1e-12
+                        or (abs(r["gain"] - cur["gain"]) <= 1e-12 and r["feature"] < cur["feature"]))):
+                    res[key] = r
             nxt = {t: set() for t in range(n_trees)}
             for t, nodes in active.items():
                 for a in nodes:
@@ -484,13 +520,15 @@ class LevelGrower:
                     tot = np.array([r[f"P{i}"] for i in range(C)])
                     if depth == 0:
                         trees[t].value[a] = leaf_value(obj, tot, classes)
-                    if r["feature"] < 0 or r["gain"] <= spec.min_gain or tot[obj.k + 2] < spec.min_samples_split:
+                    if r["feature"] < 0 or r["gain"] <= spec.min_gain or tot[cnt] < min_split:
                         continue
                     L = np.array([r[f"L{i}"] for i in range(C)])
                     R = np.array([r[f"R{i}"] for i in range(C)])
                     lid, rid = trees[t].add_children(a, int(r["feature"]), int(r["bin"]), bool(r["missing_left"]),
                                                      leaf_value(obj, L, classes), leaf_value(obj, R, classes))
-                    nxt[t].update((lid, rid))
+                    for child, stats in ((lid, L), (rid, R)):
+                        if stats[cnt] >= min_split:
+                            nxt[t].add(child)
             active = nxt
             depth += 1
         return trees

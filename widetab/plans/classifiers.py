@@ -1,85 +1,178 @@
 """Three-class classifiers: fit on labelled rows, predict every sample to predict.
 
 All models except the missing-value-aware booster train on rows filled and standardised with
-labelled-row statistics (``models.prepare``).
+labelled-row statistics (``models.prepare``). The estimators live in ``models.registry``.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, OneVsRest
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widetab.models import trees
+from widetab.models import network, registry
 from widetab.models.bayes import GaussianNB
 from widetab.models.prepare import prepare
+from widetab.operators import sampling
+from widetab.operators.metrics import classification_report
+from widetab.operators.stats import FillAndStandardize
 from widetab.sources import ingest
 from widetab.sources.ingest import CLASSIFICATION
-from widetab.storage import materialize
+from widetab.storage import materialize, run_dir
 
 CLASSES = 3
 
 
-def gaussian_nb(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Gaussian naive Bayes on standardised features: ``(id, y, score)``."""
-    p = prepare(spark, table_dir, CLASSIFICATION, keep_empty=True)
-    return GaussianNB.fit(p.train, p.width).predict(spark, p.predict)
+def _fit_predict(spark: SparkSession, table_dir: str, name: str, **kw) -> DataFrame:
+    p = prepare(spark, table_dir, CLASSIFICATION, keep_empty=(name == "gaussian_nb"))
+    model = registry.CLASSIFIERS[name](spark, p.train, p.width, **kw)
+    return model.predict(spark, p.predict)
 
 
-def _vectors(df: DataFrame) -> DataFrame:
-    return df.withColumn("fv", array_to_vector("features"))
+def gaussian_nb(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Gaussian naive Bayes on standardised features: ``(id, y, score)``."""
+    return _fit_predict(spark, table_dir, "gaussian_nb")
 
 
 def tree_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
     """One Gini tree grown until pure (30 levels at most) with MLlib's distributed learner."""
-    p = prepare(spark, table_dir, CLASSIFICATION)
-    dt = DecisionTreeClassifier(featuresCol="fv", labelCol="label", impurity="gini", maxDepth=30,
-                                maxBins=64, minInstancesPerNode=1, seed=0)
-    model = dt.fit(_vectors(p.train).withColumn("label", F.col("label").cast("double")))
-    out = model.transform(_vectors(p.predict))
-    return out.select("id", F.col("prediction").cast("int").alias("y"))
+    return _fit_predict(spark, table_dir, "tree")
 
 
 def linear_svm_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One-versus-rest hinge-loss linear classifiers with L2 penalty 1e-4 (MLlib LinearSVC)."""
-    p = prepare(spark, table_dir, CLASSIFICATION)
-    svc = LinearSVC(featuresCol="fv", labelCol="label", regParam=1e-4, standardization=False, maxIter=200)
-    ovr = OneVsRest(classifier=svc, featuresCol="fv", labelCol="label")
-    model = ovr.fit(_vectors(p.train).withColumn("label", F.col("label").cast("double")))
-    return model.transform(_vectors(p.predict)).select("id", F.col("prediction").cast("int").alias("y"))
+    """One-versus-rest hinge-loss linear classifiers with L2 penalty 1e-4."""
+    return _fit_predict(spark, table_dir, "linear_svm")
 
 
 def boost_classifier(spark: SparkSession, table_dir: str, rounds: int = 100) -> DataFrame:
     """Multinomial gradient boosting: per stage one depth-3 tree per class, rate 0.1."""
-    p = prepare(spark, table_dir, CLASSIFICATION)
-    data = trees.HistogramData(spark, p.train, n_bins=32)
-    model = trees.fit_boosting(spark, data, rounds, trees.GrowSpec(max_depth=3), "softmax_gb",
-                               classes=CLASSES, learning_rate=0.1, lam=0.0)
-    return trees.predict(spark, model, p.predict, output="class")
+    return _fit_predict(spark, table_dir, "boost", rounds=rounds)
+
+
+def extra_trees_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Extremely randomised Gini trees: √d random features per node, one random threshold each."""
+    return _fit_predict(spark, table_dir, "extra_trees")
 
 
-def newton_boost_fit(spark: SparkSession, train: DataFrame, rounds: int = 100, classes: int = CLASSES):
-    """Second-order softmax boosting on raw features; missing values learn a default branch."""
-    data = trees.HistogramData(spark, train, n_bins=32)
-    spec = trees.GrowSpec(max_depth=3, handle_missing=True)
-    return trees.fit_boosting(spark, data, rounds, spec, "softmax", classes=classes, learning_rate=0.1, lam=1.0)
+def label_propagation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """RBF (γ = 20) weighted class vote over all labelled rows: ``(id, y, share)``."""
+    return _fit_predict(spark, table_dir, "label_propagation")
+
+
+def gp_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One-versus-rest GP classification, Nyström-approximated: ``(id, y)``."""
+    return _fit_predict(spark, table_dir, "gp").select("id", "y")
+
+
+def kernel_svc(spark: SparkSession, table_dir: str) -> DataFrame:
+    """RBF SVM with one-versus-one voting, Nyström-approximated."""
+    return _fit_predict(spark, table_dir, "kernel_svc")
+
+
+def mlp_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Three ReLU layers (1024, 256, 64), softmax output, adaptive moments."""
+    return _fit_predict(spark, table_dir, "mlp").select("id", "y")
 
 
 def newton_boost_classifier(spark: SparkSession, table_dir: str, rounds: int = 100) -> DataFrame:
-    """Softmax boosting with missing-value branches, trained on unfilled features."""
+    """Softmax Newton boosting with missing-value branches, trained on unfilled features."""
     train = materialize(ingest.labelled_matrix(spark, table_dir, CLASSIFICATION, "label"), spark, "labelled")
-    model = newton_boost_fit(spark, train, rounds)
-    rows = ingest.prediction_rows(spark, table_dir, CLASSIFICATION)
-    return trees.predict(spark, model, rows, output="class")
+    model = registry.fit_newton_boost_classifier(spark, train, CLASSIFICATION.width, rounds=rounds)
+    return model.predict(spark, ingest.prediction_rows(spark, table_dir, CLASSIFICATION))
 
 
-def extra_trees_classifier(spark: SparkSession, table_dir: str, n_trees: int = 10) -> DataFrame:
-    """Extremely randomised Gini trees: √d random features per node, one random threshold each."""
+def refit_predict(spark: SparkSession, table_dir: str, rounds: int = 100) -> DataFrame:
+    """Refit the missing-value booster on every labelled row; report training micro-F1 and
+    predict all unlabelled rows: ``(id, role, y, label)``."""
+    train = materialize(ingest.labelled_matrix(spark, table_dir, CLASSIFICATION, "label"), spark, "labelled")
+    model = registry.fit_newton_boost_classifier(spark, train, CLASSIFICATION.width, rounds=rounds)
+    fitted = model.predict(spark, train).join(train.select("id", "label"), "id")
+    scored = fitted.select("id", F.lit("train").alias("role"), "y", "label")
+    to_predict = model.predict(spark, ingest.prediction_rows(spark, table_dir, CLASSIFICATION)).select(
+        "id", F.lit("predict").alias("role"), "y", F.lit(None).cast("int").alias("label")
+    )
+    out = materialize(scored.unionByName(to_predict), spark, "refit_predict")
+    report = classification_report(out.filter(F.col("role") == "train").withColumnRenamed("y", "pred"))
+    materialize(report, spark, "refit_predict-training-score")
+    return out
+
+
+def dropout_net_classifier(spark: SparkSession, table_dir: str, epochs: int = 20,
+                           dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4, seed: int = 42) -> DataFrame:
+    """Class-weighted dropout network (two 1024-unit ReLU layers) with the best dev epoch kept.
+
+    A random tenth of labelled rows is the dev set; macro recall over classes 0-2 on dev is
+    logged per epoch, and the earliest best epoch's weights are saved and used.
+    """
     p = prepare(spark, table_dir, CLASSIFICATION)
-    data = trees.HistogramData(spark, p.train, n_bins=32)
-    spec = trees.GrowSpec(max_depth=30, random_thresholds=True, max_features=max(1, int(math.sqrt(p.width))))
-    model = trees.fit_forest(spark, data, n_trees, spec, classes=CLASSES, seed=7)
-    return trees.predict(spark, model, p.predict, output="class")
+    roles = sampling.tenth_holdout(p.train.select("id"), seed)
+    rows = p.train.join(roles, "id")
+    train = materialize(rows.filter(F.col("role") == "train").drop("role"), spark, "dropout-train")
+    dev = materialize(rows.filter(F.col("role") == "dev").drop("role"), spark, "dropout-dev")
+    best, log = train_with_dev(spark, train, dev, p.width, epochs, dropout, learning_rate)
+    base = run_dir(spark, "dropout_net_classifier")
+    spark.createDataFrame(log, "epoch int, dev_macro_recall double, train_loss double").write.parquet(f"{base}/epochs")
+    save_weights(spark, best, f"{base}/best_weights")
+    return best.predict(spark, p.predict).select("id", "y")
+
+
+def dropout_spec(width: int, dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4, seed: int = 0) -> network.NetSpec:
+    """Dropout, 1024 ReLU, dropout, 1024 ReLU, dropout, softmax(3); L2 0.01; decay 1e-6."""
+    return network.NetSpec(layers=[width, 1024, 1024, 3], head="softmax", dropout=list(dropout), l2=0.01,
+                           learning_rate=learning_rate, decay=1e-6, batch_size=30, init_std=0.05,
+                           class_weights=registry.CLASS_WEIGHTS, seed=seed)
+
+
+def train_with_dev(spark, train, dev, width, epochs, dropout=(0.0, 0.0, 0.0), learning_rate=1e-4, seed=0):
+    """Train the dropout network and keep the earliest epoch with the best dev macro recall."""
+    spec = dropout_spec(width, dropout, learning_rate, seed)
+    state = {"best": None, "score": -1.0}
+    log = []
+
+    def on_epoch(epoch, net, loss):
+        pred = net.predict(spark, dev).join(dev.select("id", "label"), "id").withColumnRenamed("y", "pred")
+        r = classification_report(pred).first()
+        score = float(r["macro_recall"]) if r is not None else 0.0
+        log.append((epoch, score, float(loss)))
+        if score > state["score"]:
+            state["best"], state["score"] = net, score
+        return False
+
+    last = network.train_epochs(spark, train, spec, epochs, on_epoch=on_epoch)
+    return (state["best"] or last), log
+
+
+def save_weights(spark: SparkSession, net: network.Network, path: str) -> None:
+    """Write flattened parameters as ``(block, values)`` rows (any shared file system)."""
+    v = net.params
+    step = network.BLOCK
+    rows = [(i // step, [float(x) for x in v[i:i + step]]) for i in range(0, v.size, step)]
+    spark.createDataFrame(rows, "block int, values array<double>").write.parquet(path)
+
+
+def model_persistence(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Save naive Bayes with its fitted scaler, reload both in a fresh session and compare."""
+    labelled = materialize(ingest.labelled_matrix(spark, table_dir, CLASSIFICATION, "label"), spark, "labelled")
+    scaler = FillAndStandardize.fit(labelled, width=CLASSIFICATION.width, keep_empty=True)
+    train = labelled.select("id", "label", scaler.column().alias("features"))
+    model = GaussianNB.fit(train, len(scaler.positions))
+    rows = ingest.prediction_rows(spark, table_dir, CLASSIFICATION)
+    saved = model.predict(spark, rows.select("id", scaler.column().alias("features")))
+    path = f"{run_dir(spark, 'model_persistence')}/model"
+    state = [(
+        model.to_json(),
+        [int(x) for x in scaler.positions], [float(x) for x in scaler.mean], [float(x) for x in scaler.scale],
+        int(scaler.width),
+    )]
+    spark.createDataFrame(state, "model string, positions array<int>, mean array<double>, scale array<double>, "
+                                 "width int").write.parquet(path)
+    fresh = spark.newSession()
+    r = fresh.read.parquet(path).first()
+    loaded_scaler = FillAndStandardize(np.asarray(r["positions"]), np.asarray(r["mean"]), np.asarray(r["scale"]),
+                                       r["width"])
+    loaded = GaussianNB.from_json(r["model"])
+    rows2 = ingest.prediction_rows(fresh, table_dir, CLASSIFICATION)
+    again = loaded.predict(fresh, rows2.select("id", loaded_scaler.column().alias("features")))
+    a = materialize(saved.select("id", F.col("y").alias("y_saved")), spark, "persist-saved")
+    b = materialize(again.select("id", F.col("y").alias("y_loaded")), fresh, "persist-loaded")
+    return a.join(spark.read.parquet(*b.inputFiles()), "id")
