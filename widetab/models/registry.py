@@ -16,7 +16,6 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
     LogisticRegression,
-    OneVsRest,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
@@ -155,13 +154,34 @@ def fit_tree_classifier(spark, train, width):
         "id", F.col("prediction").cast("int").alias("y")), model)
 
 
-def fit_linear_svm(spark, train, width):
-    """One-vs-rest hinge loss with L2 1e-4 (MLlib LinearSVC, no feature rescaling)."""
-    svc = LinearSVC(featuresCol="fv", labelCol="label", regParam=1e-4, standardization=False, maxIter=100)
-    ovr = OneVsRest(classifier=svc, featuresCol="fv", labelCol="label")
-    model = ovr.fit(_vec(train).withColumn("label", F.col("label").cast("double")))
-    return Fitted("linear_svm", lambda s, rows: model.transform(_vec(rows)).select(
-        "id", F.col("prediction").cast("int").alias("y")), model)
+def fit_linear_svm(spark, train, width, classes: int = 3):
+    """One-vs-rest hinge loss with L2 1e-4 (one MLlib LinearSVC per class, no rescaling).
+
+    A class with no positive (or no negative) training rows gets a constant score, so a
+    training set with one class still yields a model.
+    """
+    counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    vec = _vec(train)
+    models = {}
+    for c in range(classes):
+        pos = counts.get(c, 0)
+        if pos == 0 or pos == total:
+            models[c] = -1e300 if pos == 0 else 1e300
+            continue
+        svc = LinearSVC(featuresCol="fv", labelCol="target", regParam=1e-4, standardization=False, maxIter=100)
+        models[c] = svc.fit(vec.withColumn("target", (F.col("label") == c).cast("double")))
+
+    def predict(s, rows):
+        r = _vec(rows)
+        for c, m in models.items():
+            if isinstance(m, float):
+                r = r.withColumn(f"s{c}", F.lit(m))
+            else:
+                r = m.transform(r).select(*r.columns, vector_to_array("rawPrediction")[1].alias(f"s{c}"))
+        scores = F.array(*[F.col(f"s{c}") for c in range(classes)])
+        return r.select("id", argmax(scores).alias("y"))
+    return Fitted("linear_svm", predict, models)
 
 
 def fit_boost_classifier(spark, train, width, rounds: int = 100):

@@ -72,4 +72,5 @@ def micro_f1(df: DataFrame, keys: tuple = (), label: str = "label", pred: str =
 
 def clipped_log_loss(p: Column, eps: float = 1e-7) -> Column:
     """−ln of a probability clipped to [eps, 1 − eps]."""
-    return -F.log(F.least(F.greatest(p, F.lit(eps)), F.lit(1.0 - eps)))
+    clipped = F.least(F.greatest(p, F.lit(eps)), F.lit(1.0 - eps))
+    return F.when(p.isNotNull(), -F.log(clipped))

@@ -221,8 +221,9 @@ def feature_target_correlation(df: DataFrame, features: str = "features", target
         )
     )
     defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(defined, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip NULL arguments, so the clamp sits inside the defined branch
+    raw = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
     return g.select(F.col("pos").cast("int").alias("feature"), F.col("n").cast("long").alias("n"), r.alias("r"))
 
 
@@ -244,7 +245,8 @@ def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     """Equal-width bin of x in [lo, hi]; the maximum goes to the last bin, constant ranges to 0."""
     w = (hi - lo) / F.lit(float(bins))
     b = F.least(F.floor((x - lo) / w), F.lit(bins - 1)).cast("int")
-    return F.when(hi == lo, F.lit(0)).otherwise(b)
+    # least() skips NULL arguments: a missing value must stay without a bin
+    return F.when(x.isNull(), F.lit(None).cast("int")).when(hi == lo, F.lit(0)).otherwise(b)
 
 
 def binned_counts(cells: DataFrame, ranges: DataFrame, keys: list, bins: int, extra: tuple = ()) -> DataFrame:
