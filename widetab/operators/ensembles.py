@@ -31,10 +31,10 @@ def diverged_members(predictions: DataFrame) -> DataFrame:
 
 
 def kept(predictions: DataFrame) -> DataFrame:
-    """Prediction rows of members that never produced a NaN.
+    """Prediction rows of members that never produced a NaN in any split of their run.
 
-    The diverged-member table is bounded by the number of (run, member) pairs, so it is
-    broadcast.
+    Apply it before filtering a split. The diverged-member table is bounded by the number of
+    (run, member) pairs, so it is broadcast.
     """
     return predictions.join(F.broadcast(diverged_members(predictions)), ["run_id", "member"], "left_anti")
 
@@ -45,7 +45,7 @@ def vote_and_average(predictions: DataFrame, split: str = "test", k: int = 3) ->
     Columns: run_id, id, vote_y, votes, voters, p0 … p{k-1}, avg_y. Repeated identical rows
     count once; ties go to the lowest class.
     """
-    rows = kept(predictions.filter(F.col("split") == split)).dropDuplicates(["run_id", "member", "split", "id"])
+    rows = kept(predictions).filter(F.col("split") == split).dropDuplicates(["run_id", "member", "split", "id"])
     rows = rows.withColumn("_y", argmax(F.col("probability")))
     aggs = [F.count(F.lit(1)).alias("voters")]
     aggs += [F.count(F.when(F.col("_y") == c, F.lit(1))).alias(f"_v{c}") for c in range(k)]
@@ -126,7 +126,7 @@ def best_member(best: DataFrame) -> DataFrame:
 
 def labelled_dev_rows(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """Kept members' dev rows (every stored draw) with the true class and argmax class."""
-    dev = kept(predictions.filter(F.col("split") == "dev"))
+    dev = kept(predictions).filter(F.col("split") == "dev")
     return dev.join(labels.select("id", F.col("y").alias("label")), "id").select(
         "run_id", "member", "id", "label", "probability", argmax(F.col("probability")).alias("pred")
     )
