@@ -408,20 +408,17 @@ class LevelGrower:
 
         fb = self.feature_block
 
-        def find(key, pdf):
-            t, a, blk = int(key[0]), int(key[1]), int(key[2])
-            start = blk * fb
-            nf = min(fb, width - start)
-            chans = pdf[[f"c{i}" for i in range(C)]].to_numpy()
-            local = pdf["feature"].to_numpy() - start
-            flat_idx = local * (nb + 1) + pdf["bin"].to_numpy()
+        def best_split(t, a, start, nf, feature, bins, chans):
+            """Node totals and the best split over features start … start+nf−1, as one record."""
+            local = feature - start
+            flat_idx = local * (nb + 1) + bins
             H = np.stack([np.bincount(flat_idx, weights=chans[:, i], minlength=nf * (nb + 1)) for i in range(C)],
                          axis=1).reshape(nf, nb + 1, C)
             total = H[local[0]].sum(axis=0)
-            out = {"tree": [t], "node": [a], "gain": [0.0], "feature": [-1], "bin": [0], "missing_left": [False]}
-            out.update({f"P{i}": [total[i]] for i in range(C)})
-            out.update({f"L{i}": [0.0] for i in range(C)})
-            out.update({f"R{i}": [0.0] for i in range(C)})
+            out = {"tree": t, "node": a, "gain": 0.0, "feature": -1, "bin": 0, "missing_left": False}
+            out.update({f"P{i}": float(total[i]) for i in range(C)})
+            out.update({f"L{i}": 0.0 for i in range(C)})
+            out.update({f"R{i}": 0.0 for i in range(C)})
             present = H[:, :nb, k + 2] > 0
             has = present.any(axis=1)
             lo = np.where(has, np.argmax(present, axis=1), 0)
@@ -438,7 +435,7 @@ class LevelGrower:
                 allowed &= chosen[start:start + nf]
             feats = np.flatnonzero((hi > lo) & allowed)
             if len(feats) == 0:
-                return pd.DataFrame(out)
+                return out
             cand = np.zeros((nf, nb), dtype=bool)
             if spec.random_thresholds:
                 g_feats = feats + start
@@ -464,18 +461,25 @@ class LevelGrower:
                     j, b = divmod(flat, nb)
                     best = (g, (j, b, mleft, L[j, b], R[j, b]))
             if best[1] is None:
-                return pd.DataFrame(out)
+                return out
             j, b, mleft, Lv, Rv = best[1]
-            out.update({"gain": [best[0]], "feature": [int(j) + start], "bin": [int(b)], "missing_left": [bool(mleft)]})
-            out.update({f"L{i}": [Lv[i]] for i in range(C)})
-            out.update({f"R{i}": [Rv[i]] for i in range(C)})
-            return pd.DataFrame(out)
+            out.update({"gain": best[0], "feature": int(j) + start, "bin": int(b), "missing_left": bool(mleft)})
+            out.update({f"L{i}": float(Lv[i]) for i in range(C)})
+            out.update({f"R{i}": float(Rv[i]) for i in range(C)})
+            return out
+
+        def find(key, pdf):
+            t, a, blk = int(key[0]), int(key[1]), int(key[2])
+            start = blk * fb
+            rec = best_split(t, a, start, min(fb, width - start), pdf["feature"].to_numpy(),
+                             pdf["bin"].to_numpy(), pdf[[f"c{i}" for i in range(C)]].to_numpy())
+            return pd.DataFrame({k: [v] for k, v in rec.items()})
 
         fields = ["tree int", "node int", "gain double", "feature int", "bin int", "missing_left boolean"]
         fields += [f"P{i} double" for i in range(C)] + [f"L{i} double" for i in range(C)] + [f"R{i} double" for i in range(C)]
-        return find, ", ".join(fields)
+        return find, best_split, ", ".join(fields)
 
-    def _search(self, h: DataFrame, active: dict, find, schema):
+    def _search(self, h: DataFrame, active: dict, find, best_split, schema):
         """Best split per (tree, node, feature block).
 
         Each partition emits its histograms already combined: at most active nodes × features ×
@@ -486,25 +490,36 @@ class LevelGrower:
         cells = sum(len(a) for a in active.values()) * self.data.width * (self.data.n_bins + 1)
         if cells * self.data.partitions > self.collect_cells:
             return h.groupBy("tree", "node", "fblock").applyInPandas(find, schema).collect()
-        # each partition emits at most `cells` combined rows, so the collected size is bounded
+        # each partition emits at most `cells` combined rows, so the collected size is bounded;
+        # on the driver a node's features are searched in one pass instead of block by block
         summed = h.toPandas()
+        if summed.empty:
+            return []
+        C = self.obj.channels
+        tree, node = summed["tree"].to_numpy(), summed["node"].to_numpy()
+        order = np.lexsort((node, tree))
+        feature, bins = summed["feature"].to_numpy()[order], summed["bin"].to_numpy()[order]
+        chans = summed[[f"c{i}" for i in range(C)]].to_numpy()[order]
+        key = tree[order].astype(np.int64) * (1 << 32) + node[order]
+        cuts = np.flatnonzero(np.diff(key)) + 1
         out = []
-        for key, g in summed.groupby(["tree", "node", "fblock"], sort=False):
-            out.extend(find(key, g.reset_index(drop=True)).to_dict("records"))
+        for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(key)]):
+            out.append(best_split(int(key[lo] >> 32), int(key[lo] & 0xFFFFFFFF), 0, self.data.width,
+                                  feature[lo:hi], bins[lo:hi], chans[lo:hi]))
         return out
 
     def grow(self, n_trees: int, margin_fn=None, weight_fn=None) -> list[Tree]:
         obj, spec, C, classes = self.obj, self.spec, self.obj.channels, self.classes
         trees = [Tree() for _ in range(n_trees)]
         active = {t: {0} for t in range(n_trees)}
-        find, schema = self._split_finder()
+        find, best_split, schema = self._split_finder()
         cnt = obj.k + 2
         min_split = max(2, spec.min_samples_split)
         depth = 0
         while any(active.values()) and depth < spec.max_depth:
             h = self._histograms(trees, active, margin_fn, weight_fn)
             res = {}
-            for r in self._search(h, active, find, schema):
+            for r in self._search(h, active, find, best_split, schema):
                 key = (r["tree"], r["node"])
                 cur = res.get(key)
                 if cur is None or (r["feature"] >= 0 and (
@@ -714,15 +729,17 @@ def fit_adaboost(spark: SparkSession, data: HistogramData, rounds: int = 100, le
                 p = tb.value.values(1)[route(tb.value.arrays(), B, n_bins)][:, 0]
                 yield pd.DataFrame({"w": w, "e": np.abs(y - p)})
 
+        # one pass: Σ w (e / emax)² = Σ w e² / emax², so the loss needs no second aggregation
         e = data.table.mapInPandas(errors, "w double, e double")
-        agg = e.agg(F.max("e").alias("emax"), F.sum("w").alias("sw")).first()
+        agg = e.agg(F.max("e").alias("emax"), F.sum("w").alias("sw"),
+                    F.sum(F.col("w") * F.col("e") * F.col("e")).alias("swe2")).first()
         emax, sw = float(agg["emax"] or 0.0), float(agg["sw"] or 0.0)
         if emax <= 0 or sw <= 0:
             trees.append(tree)
             weights.append(1.0)
             history.append((0.0, 1.0))
             break
-        avg_loss = e.agg(F.sum(F.col("w") * F.pow(F.col("e") / F.lit(emax), 2)).alias("l")).first()["l"] / sw
+        avg_loss = float(agg["swe2"]) / (emax * emax) / sw
         if avg_loss >= 0.5:
             if not trees:
                 trees.append(tree)
