@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widetab.models.trees import to_matrix, uniform01
+from widetab.storage import ensure_checkpoint_dir
 
 BLOCK = 1 << 16
 
@@ -233,7 +234,10 @@ def train_epochs(spark: SparkSession, train: DataFrame, spec: NetSpec, epochs: i
     if spec.head in ("linear", "eps_insensitive"):
         target = (target - F.lit(float(target_shift))) / F.lit(float(target_scale))
     data = train.select("id", target.alias("label"), wcol.alias("weight"), "features")
-    data = data.repartition(shards, F.pmod(F.xxhash64("id"), F.lit(shards)))
+    # shard once and checkpoint to the shared store: later epochs read the shards back
+    # instead of shuffling the training rows again
+    ensure_checkpoint_dir(spark)
+    data = data.repartition(shards, F.pmod(F.xxhash64("id"), F.lit(shards))).checkpoint(eager=True)
     width = spec.layers[0]
     params = flatten(init_params(spec))
     state = np.concatenate([params, np.zeros_like(params), np.zeros_like(params)])
@@ -273,13 +277,12 @@ def train_epochs(spark: SparkSession, train: DataFrame, spec: NetSpec, epochs: i
         agg = parts.groupBy("block").agg(
             vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("v"),
             F.sum("n").alias("n"), F.sum("steps").alias("steps"), F.sum("loss").alias("loss"),
-        ).collect()
-        agg = sorted(agg, key=lambda r: r["block"])
-        total_n = agg[0]["n"]
-        state = np.concatenate([np.asarray(r["v"]) for r in agg]) / total_n
-        step += int(round(agg[0]["steps"] / total_n))
+        ).toPandas().sort_values("block")
+        total_n = float(agg["n"].iloc[0])
+        state = np.concatenate([np.asarray(v, dtype=np.float64) for v in agg["v"]]) / total_n
+        step += int(round(float(agg["steps"].iloc[0]) / total_n))
         sb.unpersist()
         net = Network(spec, state[: state.size // 3].copy(), target_shift, target_scale)
-        if on_epoch is not None and on_epoch(epoch, net, agg[0]["loss"] / total_n):
+        if on_epoch is not None and on_epoch(epoch, net, float(agg["loss"].iloc[0]) / total_n):
             break
     return net

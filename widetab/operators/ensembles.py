@@ -155,7 +155,7 @@ def cumulative_dev_score(predictions: DataFrame, labels: DataFrame, classes: tup
 def member_cross_entropy(predictions: DataFrame, labels: DataFrame, weights: dict = CLASS_WEIGHTS) -> DataFrame:
     """Per kept member: mean clipped log loss of the true class, plain and class-weighted."""
     rows = labelled_dev_rows(predictions, labels)
-    loss = clipped_log_loss(F.col("probability").getItem(F.col("label")))
+    loss = clipped_log_loss(F.col("probability")[F.col("label")])
     w = F.lit(None).cast("double")
     for c, v in weights.items():
         w = F.when(F.col("label") == c, F.lit(float(v))).otherwise(w)

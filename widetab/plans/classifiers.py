@@ -7,6 +7,7 @@ labelled-row statistics (``models.prepare``). The estimators live in ``models.re
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,10 +145,11 @@ def train_with_dev(spark, train, dev, width, epochs, dropout=(0.0, 0.0, 0.0), le
 
 def save_weights(spark: SparkSession, net: network.Network, path: str) -> None:
     """Write flattened parameters as ``(block, values)`` rows (any shared file system)."""
-    v = net.params
+    v = np.asarray(net.params, dtype=np.float64)
     step = network.BLOCK
-    rows = [(i // step, [float(x) for x in v[i:i + step]]) for i in range(0, v.size, step)]
-    spark.createDataFrame(rows, "block int, values array<double>").write.parquet(path)
+    blocks = pd.DataFrame({"block": np.arange(-(-v.size // step), dtype=np.int32),
+                           "values": [v[i:i + step] for i in range(0, v.size, step)]})
+    spark.createDataFrame(blocks, "block int, values array<double>").write.parquet(path)
 
 
 def model_persistence(spark: SparkSession, table_dir: str) -> DataFrame:
