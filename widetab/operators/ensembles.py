@@ -45,11 +45,16 @@ def vote_and_average(predictions: DataFrame, split: str = "test", k: int = 3) ->
     Columns: run_id, id, vote_y, votes, voters, p0 … p{k-1}, avg_y. Repeated identical rows
     count once; ties go to the lowest class.
     """
-    rows = kept(predictions).filter(F.col("split") == split).dropDuplicates(["run_id", "member", "split", "id"])
+    # one shuffle on (run_id, id) serves both the copy removal and the vote: a hash
+    # partitioning on a subset of the grouping keys satisfies both groupings, and a run's
+    # rows spread over its many ids, so the largest run is not one task
+    rows = (kept(predictions).filter(F.col("split") == split)
+            .repartition("run_id", "id")
+            .dropDuplicates(["run_id", "member", "split", "id"]))
     rows = rows.withColumn("_y", argmax(F.col("probability")))
     aggs = [F.count(F.lit(1)).alias("voters")]
     aggs += [F.count(F.when(F.col("_y") == c, F.lit(1))).alias(f"_v{c}") for c in range(k)]
-    aggs += [F.avg(F.col("probability").getItem(c)).alias(f"p{c}") for c in range(k)]
+    aggs += [F.avg(F.col("probability")[c]).alias(f"p{c}") for c in range(k)]
     g = rows.groupBy("run_id", "id").agg(*aggs)
     votes = F.array(*[F.col(f"_v{c}") for c in range(k)])
     means = F.array(*[F.col(f"p{c}") for c in range(k)])
