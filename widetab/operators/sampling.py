@@ -40,7 +40,9 @@ def positions(df: DataFrame, order: list, bucket: Column, groups: tuple = (), na
     """0-based position of each row within ``groups`` by ``order``.
 
     ``bucket`` must be monotone in ``order`` (a lower bucket holds only lower keys). The
-    offset table has one row per (group, bucket), a bounded size, so it is broadcast.
+    offset table has one row per (group, bucket). It is joined without a hint: adaptive
+    execution broadcasts it when its measured size is small, and otherwise the join reuses
+    the (group, bucket) partitioning the ranking window already gave the large side.
     """
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -49,7 +51,7 @@ def positions(df: DataFrame, order: list, bucket: Column, groups: tuple = (), na
     w_rank = Window.partitionBy(*groups, "_bucket").orderBy(*order)
     ranked = b.withColumn("_rn", F.row_number().over(w_rank))
     return (
-        ranked.join(F.broadcast(offsets), [*groups, "_bucket"])
+        ranked.join(offsets, [*groups, "_bucket"])
         .withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("long"))
         .drop("_bucket", "_rn", "_offset")
     )
