@@ -36,6 +36,29 @@ def test_first_split_matches_brute_force(spark):
     assert best[1] == 1
 
 
+def test_driver_and_executor_split_search_grow_the_same_trees(spark):
+    # 300 features span three search blocks; NaN cells exercise the missing-value bin
+    rng = np.random.default_rng(3)
+    X = rng.normal(size=(90, 300))
+    X[rng.random(X.shape) < 0.05] = np.nan
+    y = (np.nan_to_num(X[:, 7]) + np.nan_to_num(X[:, 250]) > 0).astype(int) + (np.nan_to_num(X[:, 130]) > 1.0)
+    data = trees.HistogramData(spark, frame(spark, X, y, label_type="int"), n_bins=16)
+    grown = []
+    for spec in (trees.GrowSpec(max_depth=4, handle_missing=True),
+                 trees.GrowSpec(max_depth=4, random_thresholds=True, max_features=17)):
+        pair = []
+        for cells in (10**12, 0):   # everything searched on the driver, then everything on the executors
+            g = trees.LevelGrower(data, trees.Objective("gini", k=3), spec, classes=3, seed=5, collect_cells=cells)
+            pair.append(g.grow(2))
+        grown.append(pair)
+    for driver_trees, executor_trees in grown:
+        for a, b in zip(driver_trees, executor_trees):
+            assert len(a.feature) > 1
+            for u, v in zip(a.arrays(), b.arrays()):
+                assert np.array_equal(u, v)
+            assert np.allclose(a.values(3), b.values(3))
+
+
 def test_boosting_fits_a_step(spark):
     rng = np.random.default_rng(1)
     X = rng.normal(size=(80, 2))
