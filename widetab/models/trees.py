@@ -32,6 +32,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -304,9 +305,14 @@ class HistogramData:
         schema = "id long, label double, weight double, bins array<smallint>"
         path = run_dir(spark, "histogram-data")
         src.mapInPandas(binning, schema).write.parquet(path)
-        self.table = spark.read.parquet(path)
+        # every tree level scans the table again; a lost cached block is re-read from the store
+        self.table = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
         self.partitions = self.table.rdd.getNumPartitions()
 
+    def release(self) -> None:
+        """Drop the cached copy; the table stays readable from the store."""
+        self.table.unpersist()
+
     def bin_matrix(self, col: pd.Series) -> np.ndarray:
         return apply_bins(to_matrix(col, self.width), self.edges, self.n_bins)
 
@@ -641,7 +647,10 @@ def fit_forest(spark: SparkSession, data: HistogramData, n_trees: int, spec: Gro
     else:
         obj = Objective("variance", k=1)
         kind = "mean"
-    trees = LevelGrower(data, obj, spec, classes, seed).grow(n_trees)
+    try:
+        trees = LevelGrower(data, obj, spec, classes, seed).grow(n_trees)
+    finally:
+        data.release()
     return TreeEnsemble(kind, trees, data.edges, data.n_bins, obj.k, classes=max(classes, 1))
 
 
@@ -649,6 +658,13 @@ def fit_boosting(spark: SparkSession, data: HistogramData, rounds: int, spec: Gr
                  classes: int = 1, learning_rate: float = 0.1, lam: float = 1.0, alpha: float = 0.0,
                  huber_quantile: float = 0.9, seed: int = 0) -> TreeEnsemble:
     """Gradient boosting; ``kind`` is 'squared', 'huber', 'softmax' or 'softmax_gb'."""
+    try:
+        return _boost(spark, data, rounds, spec, kind, classes, learning_rate, lam, alpha, huber_quantile, seed)
+    finally:
+        data.release()
+
+
+def _boost(spark, data, rounds, spec, kind, classes, learning_rate, lam, alpha, huber_quantile, seed):
     sc = spark.sparkContext
     stats = data.table.groupBy("label").agg(F.sum("weight").alias("w")).collect()
     total = sum(r["w"] for r in stats)
@@ -695,6 +711,13 @@ def _residual_quantile(data: HistogramData, margin, q: float) -> float:
 def fit_adaboost(spark: SparkSession, data: HistogramData, rounds: int = 100, learning_rate: float = 0.2,
                  max_depth: int = 3, seed: int = 0) -> TreeEnsemble:
     """AdaBoost.R2 with square loss; row weights are recomputed on the executors each round."""
+    try:
+        return _adaboost(spark, data, rounds, learning_rate, max_depth, seed)
+    finally:
+        data.release()
+
+
+def _adaboost(spark, data, rounds, learning_rate, max_depth, seed):
     sc = spark.sparkContext
     spec = GrowSpec(max_depth=max_depth)
     trees: list[Tree] = []
