@@ -399,8 +399,8 @@ class LevelGrower:
         return data.table.mapInPandas(hist, T.StructType(fields))
 
     def _split_finder(self):
-        """Per-(tree, node, feature block) function: partial histogram rows → node totals and
-        the block's best split."""
+        """Split search over a run of features: partial histogram rows → node totals and
+        the run's best split, plus the record schema it returns."""
         obj, spec, nb, C, seed = self.obj, self.spec, self.data.n_bins, self.obj.channels, self.seed
         width = self.data.width
         k, lam, alpha = obj.k, obj.lam, obj.alpha
@@ -412,8 +412,6 @@ class LevelGrower:
                 v = (Gt * Gt).sum(axis=-1) / den
             return np.where(den > 0, v, 0.0)
 
-        fb = self.feature_block
-
         def best_split(t, a, start, nf, feature, bins, chans):
             """Node totals and the best split over features start … start+nf−1, as one record."""
             local = feature - start
@@ -474,58 +472,79 @@ class LevelGrower:
             out.update({f"R{i}": float(Rv[i]) for i in range(C)})
             return out
 
-        def find(key, pdf):
-            t, a, blk = int(key[0]), int(key[1]), int(key[2])
-            start = blk * fb
-            rec = best_split(t, a, start, min(fb, width - start), pdf["feature"].to_numpy(),
-                             pdf["bin"].to_numpy(), pdf[[f"c{i}" for i in range(C)]].to_numpy())
-            return pd.DataFrame({k: [v] for k, v in rec.items()})
-
         fields = ["tree int", "node int", "gain double", "feature int", "bin int", "missing_left boolean"]
         fields += [f"P{i} double" for i in range(C)] + [f"L{i} double" for i in range(C)] + [f"R{i} double" for i in range(C)]
-        return find, best_split, ", ".join(fields)
+        return best_split, ", ".join(fields)
 
-    def _search(self, h: DataFrame, active: dict, find, best_split, schema):
+    def _search(self, h: DataFrame, active: dict, best_split, schema):
         """Best split per (tree, node, feature block).
 
         Each partition emits its histograms already combined: at most active nodes × features ×
         bins rows. When that bound times the partition count is below ``collect_cells``, the
         partial histograms are collected and searched on the driver (no shuffle stage); above
-        it the search runs as a grouped map on the executors after one shuffle.
+        it one shuffle brings each (tree, node, block) together in sorted runs and the executors
+        search them batch by batch.
         """
         cells = sum(len(a) for a in active.values()) * self.data.width * (self.data.n_bins + 1)
+        C, width, fb = self.obj.channels, self.data.width, self.feature_block
+
+        def groups(pdf: pd.DataFrame, keys: tuple, whole_node: bool) -> list:
+            """Best split of every key group of ``pdf``, which is sorted by ``keys``."""
+            cols = [pdf[k].to_numpy() for k in keys]
+            cuts = np.flatnonzero(np.any([np.diff(c) != 0 for c in cols], axis=0)) + 1 if len(pdf) > 1 else []
+            feature, bins = pdf["feature"].to_numpy(), pdf["bin"].to_numpy()
+            chans = pdf[[f"c{i}" for i in range(C)]].to_numpy()
+            out = []
+            for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(pdf)]):
+                t, a = int(cols[0][lo]), int(cols[1][lo])
+                start = 0 if whole_node else int(cols[2][lo]) * fb
+                nf = width if whole_node else min(fb, width - start)
+                out.append(best_split(t, a, start, nf, feature[lo:hi], bins[lo:hi], chans[lo:hi]))
+            return out
+
         if cells * self.data.partitions > self.collect_cells:
-            return h.groupBy("tree", "node", "fblock").applyInPandas(find, schema).collect()
+            # one shuffle brings each (tree, node, block) together; every task then searches
+            # its sorted groups batch by batch, carrying only the group cut by a batch end
+            keys = ("tree", "node", "fblock")
+
+            def search(it):
+                carry = None
+                for pdf in it:
+                    if carry is not None:
+                        pdf = pd.concat([carry, pdf], ignore_index=True)
+                    if pdf.empty:
+                        continue
+                    k = [pdf[c].to_numpy() for c in keys]
+                    change = np.flatnonzero(np.any([np.diff(c) != 0 for c in k], axis=0)) + 1
+                    last = int(change[-1]) if len(change) else 0
+                    carry = pdf.iloc[last:].reset_index(drop=True)
+                    if last:
+                        yield pd.DataFrame(groups(pdf.iloc[:last].reset_index(drop=True), keys, False))
+                if carry is not None and len(carry):
+                    yield pd.DataFrame(groups(carry, keys, False))
+
+            ordered = h.repartition(*keys).sortWithinPartitions(*keys)
+            return ordered.mapInPandas(search, schema).collect()
         # each partition emits at most `cells` combined rows, so the collected size is bounded;
         # on the driver a node's features are searched in one pass instead of block by block
         summed = h.toPandas()
         if summed.empty:
             return []
-        C = self.obj.channels
-        tree, node = summed["tree"].to_numpy(), summed["node"].to_numpy()
-        order = np.lexsort((node, tree))
-        feature, bins = summed["feature"].to_numpy()[order], summed["bin"].to_numpy()[order]
-        chans = summed[[f"c{i}" for i in range(C)]].to_numpy()[order]
-        key = tree[order].astype(np.int64) * (1 << 32) + node[order]
-        cuts = np.flatnonzero(np.diff(key)) + 1
-        out = []
-        for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(key)]):
-            out.append(best_split(int(key[lo] >> 32), int(key[lo] & 0xFFFFFFFF), 0, self.data.width,
-                                  feature[lo:hi], bins[lo:hi], chans[lo:hi]))
-        return out
+        summed = summed.sort_values(["tree", "node"], kind="stable").reset_index(drop=True)
+        return groups(summed, ("tree", "node"), True)
 
     def grow(self, n_trees: int, margin_fn=None, weight_fn=None) -> list[Tree]:
         obj, spec, C, classes = self.obj, self.spec, self.obj.channels, self.classes
         trees = [Tree() for _ in range(n_trees)]
         active = {t: {0} for t in range(n_trees)}
-        find, best_split, schema = self._split_finder()
+        best_split, schema = self._split_finder()
         cnt = obj.k + 2
         min_split = max(2, spec.min_samples_split)
         depth = 0
         while any(active.values()) and depth < spec.max_depth:
             h = self._histograms(trees, active, margin_fn, weight_fn)
             res = {}
-            for r in self._search(h, active, find, best_split, schema):
+            for r in self._search(h, active, best_split, schema):
                 key = (r["tree"], r["node"])
                 cur = res.get(key)
                 if cur is None or (r["feature"] >= 0 and (
