@@ -17,7 +17,8 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def word_count(text: Column) -> Column:
     """Runs of characters other than ASCII white space; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")
+    marks = F.regexp_replace(F.regexp_replace(text, r"[^\x20\x09-\x0D]++", "x"), SPACE, "")
+    return F.coalesce(F.length(marks), F.lit(0)).cast("long")
 
 
 def numbered(docs: DataFrame, job: str) -> tuple[DataFrame, str]:
