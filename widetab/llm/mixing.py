@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from widetab.llm.tables import read, word_count
+from widetab.llm.tables import numbered, read, word_count
 from widetab.storage import materialize
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -78,6 +78,13 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, max_repe
             .select(id_col, F.col("_source").alias("source"), "size", "source_size", "target", "copies"))
 
 
+def repeated(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, at times not at all."""
+    stored, row = numbered(docs, "mixing")
+    taken = mix_sources(stored, id_col=row).filter("copies > 0").select(row, F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return stored.join(taken.select(row), row).drop(row)
+
+
 def mixture_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, beside its size and its source's size and target."""
     mixed = mix_sources(read(spark, folder, "documents"))
