@@ -7,12 +7,10 @@ and a restarted run continues where the last one ended.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widetab.llm.tables import SPACE, numbered, read
+from widetab.llm.tables import SPACE, numbered, read, settings
 from widetab.storage import materialize, run_dir
 
 STATE_SETTINGS = {
@@ -26,22 +24,10 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, " ")
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]):
-    before = {k: spark.conf.get(k, None) for k in values}
-    for k, v in values.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-
-
 def update_state(spark: SparkSession, arrivals: DataFrame, checkpoint: str) -> None:
     """Take the new rows of the stream ``arrivals`` (digest, id, locator) into the state, then stop."""
     groups = arrivals.groupBy("digest").agg(F.min(F.struct("id", "locator")).alias("first"), F.count(F.lit(1)).alias("rows"))
-    with _settings(spark, STATE_SETTINGS):
+    with settings(spark, STATE_SETTINGS):
         query = (groups.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widetab.llm.components import components
-from widetab.llm.tables import numbered, read
+from widetab.llm.tables import SMALL_BATCHES, numbered, read, settings
 from widetab.llm.textbytes import mix, slices, utf8, word_hashes
 from widetab.storage import materialize
 
@@ -185,6 +185,11 @@ def near_groups(docs: DataFrame, id_col: str, text_col: str = "text", least: flo
     groups that were not compared yet follow. Pairs within a group add nothing, so no link between groups is missed
     and a bucket full of copies costs one comparison a document.
     """
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        return _near_groups(docs, id_col, text_col, least)
+
+
+def _near_groups(docs: DataFrame, id_col: str, text_col: str, least: float) -> DataFrame:
     spark = docs.sparkSession
     frequency, documents = document_frequencies(docs, text_col)
     weights = rarity(frequency, documents)
@@ -212,8 +217,7 @@ def near_groups(docs: DataFrame, id_col: str, text_col: str = "text", least: flo
         groups = components(links.unionByName(late))
 
     same = signed.join(contents.select("content", F.col("id").alias("first")), "content").select("id", "first")
-    found = same.join(groups, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("group"))
-    return found
+    return same.join(groups, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("group"))
 
 
 def label_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widetab.llm.tables import numbered, read
+from widetab.llm.tables import SMALL_BATCHES, numbered, read, settings
 from widetab.llm.textbytes import slices, utf8, word_hashes
 from widetab.storage import materialize
 
@@ -139,7 +139,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, row_col: str, id_col: str
     both classes every document scores 1.
     """
     spark = docs.sparkSession
-    features = materialize(_featured(docs, row_col, text_col, meta_cols), spark, "quality")
+    with settings(spark, SMALL_BATCHES):
+        features = materialize(_featured(docs, row_col, text_col, meta_cols), spark, "quality")
     judged = (labels.filter(F.col("quality").isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.min("quality").alias("y"), F.max("quality").alias("other"))
               .filter(F.col("y") == F.col("other")).select("id", "y"))
     known = docs.select(F.col(row_col).alias("row"), F.col(id_col).alias("id")).join(judged, "id").select("row", "y")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +32,20 @@ def numbered(docs: DataFrame, job: str) -> tuple[DataFrame, str]:
     while name.lower() in {c.lower() for c in docs.columns}:
         name += "_"
     return materialize(docs.withColumn(name, F.monotonically_increasing_id()), docs.sparkSession, job), name
+
+
+#: Long texts make large batches; a task holds several copies of one while arrays are built from it.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings for the jobs that run inside the block; the earlier ones return after it."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
