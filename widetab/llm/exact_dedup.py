@@ -14,6 +14,8 @@ from widetab.llm.tables import SPACE, numbered, read, settings
 from widetab.storage import materialize, run_dir
 
 STATE_SETTINGS = {
+    # a store is closed once its changes are in the shared folder, so open files do not add up over partitions
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
