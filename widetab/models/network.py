@@ -19,10 +19,12 @@ layer during training; L2 applies to weight matrices only.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -210,6 +212,27 @@ class Network:
         return rows.select("id", features).mapInPandas(run, schema)
 
 
+def save_network(spark: SparkSession, net: Network, path: str) -> None:
+    """Write a network as rows of parameter blocks, each with the settings that rebuild it."""
+    values = np.asarray(net.params, dtype=np.float64)
+    starts = np.append(np.arange(0, values.size, BLOCK), values.size).astype(np.int32)
+    settings = json.dumps({"spec": asdict(net.spec), "shift": float(net.target_shift), "scale": float(net.target_scale)})
+    table = pa.table({"block": pa.array(range(len(starts) - 1), pa.int32()), "settings": [settings] * (len(starts) - 1),
+                      "values": pa.ListArray.from_arrays(starts, values)})
+    spark.createDataFrame(table).write.parquet(path)
+
+
+def load_network(spark: SparkSession, path: str) -> Network:
+    """The network that ``save_network`` wrote to ``path``."""
+    table = spark.read.parquet(path).orderBy("block").toArrow()
+    settings = json.loads(table["settings"][0].as_py())
+    spec = NetSpec(**settings["spec"])
+    if spec.class_weights:
+        spec.class_weights = {int(c): w for c, w in spec.class_weights.items()}
+    params = table["values"].combine_chunks().flatten().to_numpy()
+    return Network(spec, params, settings["shift"], settings["scale"])
+
+
 def train_epochs(spark: SparkSession, train: DataFrame, spec: NetSpec, epochs: int, shards: int | None = None,
                  on_epoch=None, label: str = "label", weight: str | None = None,
                  target_shift: float = 0.0, target_scale: float = 1.0) -> Network:

@@ -273,7 +273,7 @@ def fit_mlp_classifier(spark, train, width, epochs: int = 100, tol: float = 1e-7
     the training loss improves by less than ``tol``."""
     n = max(train.count(), 1)
     batch = min(200, n)
-    spec = network.NetSpec(layers=[width, 1024, 256, 64, 3], head="softmax", l2=1e-4 / (2.0 * batch),
+    spec = network.NetSpec(layers=[width, 1024, 256, 64, 3], head="softmax", l2=1e-4,
                            learning_rate=1e-3, batch_size=batch, init_std=math.sqrt(2.0 / (width + 1024)), seed=1)
     last = {"loss": float("inf")}
 

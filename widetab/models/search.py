@@ -107,7 +107,9 @@ def greedy_ensemble(predictions: DataFrame, truth: DataFrame, steps: int = 20) -
     names = sorted(r["candidate"] for r in predictions.select("candidate").distinct().collect())
     wide = predictions.groupBy("id").pivot("candidate", names).agg(F.first("y")).join(
         truth.select("id", F.col("label").alias("truth")), "id")
-    wide = wide.dropna()
+    # a candidate without a prediction for some row is left out, not the row
+    held = wide.agg(F.count(F.lit(1)).alias("rows held"), *[F.count(f"`{n}`").alias(n) for n in names]).first()
+    names = [n for n in names if held[n] == held["rows held"]]
     counts = {n: 0 for n in names}
     for step in range(steps):
         total = sum(counts.values())

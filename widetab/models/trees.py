@@ -97,7 +97,9 @@ def to_matrix(col: pd.Series, width: int) -> np.ndarray:
     out = np.full((len(vals), width), np.nan)
     for i, v in enumerate(vals):
         if v is not None and len(v):
-            a = np.asarray(v, dtype=np.float64)[:width]
+            a = np.asarray(v, dtype=np.float64)
+            if len(a) > width:
+                raise ValueError(f"a row has {len(a)} features, the model {width}")
             out[i, : len(a)] = a
     return out
 

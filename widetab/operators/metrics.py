@@ -15,11 +15,11 @@ RECALL_EPS = 1e-7
 
 
 def r2_score(df: DataFrame, keys: tuple = (), y: str = "y", pred: str = "pred", eps: float = R2_EPS) -> DataFrame:
-    """``1 − SSres / (SStot + eps)`` per group: columns keys, rows, r2."""
+    """``1 − SSres / (SStot + eps)`` per group: columns keys, rows, r2 (NULL where that divides by 0)."""
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.lit(1.0) - F.sum(F.pow(F.col(y) - F.col(pred), 2))
-         / (F.var_pop(y) * F.count(F.lit(1)) + F.lit(eps))).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.sum(F.pow(F.col(y) - F.col(pred), 2)),
+                                   F.var_pop(y) * F.count(F.lit(1)) + F.lit(eps))).alias("r2"),
     )
 
 

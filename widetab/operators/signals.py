@@ -48,8 +48,9 @@ def zero_phase(x: np.ndarray, h: np.ndarray) -> np.ndarray:
         return x
     pad = min(len(h), len(x) - 1) if len(x) > 1 else 0
     xp = np.concatenate([2 * x[0] - x[pad:0:-1], x, 2 * x[-1] - x[-2:-pad - 2:-1]]) if pad > 0 else x
-    y = np.convolve(xp, h, mode="same")
-    y = np.convolve(y[::-1], h, mode="same")[::-1]
+    middle = slice((len(h) - 1) // 2, (len(h) - 1) // 2 + len(xp))  # also right where the filter is the longer one
+    y = np.convolve(xp, h)[middle]
+    y = np.convolve(y[::-1], h)[middle][::-1]
     return y[pad:pad + len(x)] if pad > 0 else y
 
 

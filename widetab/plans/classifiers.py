@@ -7,7 +7,6 @@ labelled-row statistics (``models.prepare``). The estimators live in ``models.re
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +98,7 @@ def refit_predict(spark: SparkSession, table_dir: str, rounds: int = 100) -> Dat
 
 
 def dropout_net_classifier(spark: SparkSession, table_dir: str, epochs: int = 20,
-                           dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4, seed: int = 42) -> DataFrame:
+                           dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4, seed: int = 42, units: int = 1024) -> DataFrame:
     """Class-weighted dropout network (two 1024-unit ReLU layers) with the best dev epoch kept.
 
     A random tenth of labelled rows is the dev set; macro recall over classes 0-2 on dev is
@@ -110,23 +109,24 @@ def dropout_net_classifier(spark: SparkSession, table_dir: str, epochs: int = 20
     rows = p.train.join(roles, "id")
     train = materialize(rows.filter(F.col("role") == "train").drop("role"), spark, "dropout-train")
     dev = materialize(rows.filter(F.col("role") == "dev").drop("role"), spark, "dropout-dev")
-    best, log = train_with_dev(spark, train, dev, p.width, epochs, dropout, learning_rate)
+    best, log = train_with_dev(spark, train, dev, p.width, epochs, dropout, learning_rate, units=units)
     base = run_dir(spark, "dropout_net_classifier")
     spark.createDataFrame(log, "epoch int, dev_macro_recall double, train_loss double").write.parquet(f"{base}/epochs")
-    save_weights(spark, best, f"{base}/best_weights")
+    network.save_network(spark, best, f"{base}/best_weights")
     return best.predict(spark, p.predict).select("id", "y")
 
 
-def dropout_spec(width: int, dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4, seed: int = 0) -> network.NetSpec:
-    """Dropout, 1024 ReLU, dropout, 1024 ReLU, dropout, softmax(3); L2 0.01; decay 1e-6."""
-    return network.NetSpec(layers=[width, 1024, 1024, 3], head="softmax", dropout=list(dropout), l2=0.01,
+def dropout_spec(width: int, dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4, seed: int = 0,
+                 units: int = 1024) -> network.NetSpec:
+    """Dropout, ReLU layer, dropout, ReLU layer, dropout, softmax(3); L2 0.01; decay 1e-6."""
+    return network.NetSpec(layers=[width, units, units, 3], head="softmax", dropout=list(dropout), l2=0.01,
                            learning_rate=learning_rate, decay=1e-6, batch_size=30, init_std=0.05,
                            class_weights=registry.CLASS_WEIGHTS, seed=seed)
 
 
-def train_with_dev(spark, train, dev, width, epochs, dropout=(0.0, 0.0, 0.0), learning_rate=1e-4, seed=0):
+def train_with_dev(spark, train, dev, width, epochs, dropout=(0.0, 0.0, 0.0), learning_rate=1e-4, seed=0, units=1024):
     """Train the dropout network and keep the earliest epoch with the best dev macro recall."""
-    spec = dropout_spec(width, dropout, learning_rate, seed)
+    spec = dropout_spec(width, dropout, learning_rate, seed, units)
     state = {"best": None, "score": -1.0}
     log = []
 
@@ -143,15 +143,6 @@ def train_with_dev(spark, train, dev, width, epochs, dropout=(0.0, 0.0, 0.0), le
     return (state["best"] or last), log
 
 
-def save_weights(spark: SparkSession, net: network.Network, path: str) -> None:
-    """Write flattened parameters as ``(block, values)`` rows (any shared file system)."""
-    v = np.asarray(net.params, dtype=np.float64)
-    step = network.BLOCK
-    blocks = pd.DataFrame({"block": np.arange(-(-v.size // step), dtype=np.int32),
-                           "values": [v[i:i + step] for i in range(0, v.size, step)]})
-    spark.createDataFrame(blocks, "block int, values array<double>").write.parquet(path)
-
-
 def model_persistence(spark: SparkSession, table_dir: str) -> DataFrame:
     """Save naive Bayes with its fitted scaler, reload both in a fresh session and compare."""
     labelled = materialize(ingest.labelled_matrix(spark, table_dir, CLASSIFICATION, "label"), spark, "labelled")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widetab.functions.columns import round_half_even
-from widetab.models import registry, search
+from widetab.models import network, registry, search
 from widetab.models.prepare import split_prepared
 from widetab.operators import ensembles as ens
 from widetab.operators import sampling, selection
@@ -42,10 +42,17 @@ def _member_matrix(preds: dict, key: str = "y") -> DataFrame:
     return out
 
 
+def _set_aside(train: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """``train`` without a hashed ninth of its rows, and that ninth, to fit a meta-model on."""
+    ninth = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(9)) == 0
+    return train.filter(~ninth), train.filter(ninth)
+
+
 def regression_stack_submission(spark: SparkSession, table_dir: str, seed: int = SEED,
                                 models: tuple = STACK_REGRESSORS) -> DataFrame:
-    """Base regressors fitted on nine tenths of labelled rows, a linear meta-regressor on their
-    held-out predictions, whole-number predictions for every row to predict."""
+    """Base regressors, a ridge meta-regressor on their predictions for rows they were not fitted
+    on, and whole-number predictions for every row to predict. Scores come from a tenth of the
+    labelled rows that neither the members nor the meta-regressor has seen."""
     base = run_dir(spark, "regression_stack_submission")
     write_table(ingest.validated_labels(spark, table_dir, REGRESSION).filter(F.col("reason").isNotNull()),
                 f"{base}/quarantine")
@@ -54,19 +61,24 @@ def regression_stack_submission(spark: SparkSession, table_dir: str, seed: int =
     train, dev, scaler = split_prepared(spark, table_dir, REGRESSION, roles, label_type="double")
     width = len(scaler.positions)
     to_predict = _with_predict_rows(spark, table_dir, REGRESSION, scaler)
-    dev_preds, test_preds, scores = {}, {}, []
+    dev_preds, blend_preds, test_preds, scores = {}, {}, {}, []
+    base_rows, blend = _set_aside(train, seed)
     truth = dev.select("id", F.col("label").alias("truth"))
     for name in models:
-        m = registry.REGRESSORS[name](spark, train, width)
+        m = registry.REGRESSORS[name](spark, base_rows, width)
+        blend_preds[name] = materialize(m.predict(spark, blend), spark, f"stack-blend-{name}")
         dev_preds[name] = materialize(m.predict(spark, dev), spark, f"stack-dev-{name}")
         test_preds[name] = materialize(m.predict(spark, to_predict), spark, f"stack-test-{name}")
         r = r2_score(dev_preds[name].join(truth, "id"), y="truth", pred="y").first()
         scores.append((name, float(r["r2"]) if r and r["r2"] is not None else None))
     cols = [f"m_{n}" for n in models]
-    meta_rows = _member_matrix(dev_preds).join(truth, "id")
-    meta_in = meta_rows.withColumn("fv", array_to_vector(F.array(*cols)))
-    meta = LinearRegression(featuresCol="fv", labelCol="truth", regParam=0.0).fit(meta_in)
-    stacked_dev = meta.transform(meta_in).select("id", "truth", F.col("prediction").alias("y"))
+
+    def side_by_side(preds, labelled):
+        rows = _member_matrix(preds).join(labelled.select("id", F.col("label").alias("truth")), "id")
+        return rows.withColumn("fv", array_to_vector(F.array(*cols)))
+
+    meta = LinearRegression(featuresCol="fv", labelCol="truth", regParam=0.1).fit(side_by_side(blend_preds, blend))
+    stacked_dev = meta.transform(side_by_side(dev_preds, dev)).select("id", "truth", F.col("prediction").alias("y"))
     r = r2_score(stacked_dev, y="truth", pred="y").first()
     train_mean = float(train.agg(F.avg("label")).first()[0])
     mean_r2 = r2_score(dev.withColumn("p", F.lit(train_mean)), y="label", pred="p").first()
@@ -235,8 +247,9 @@ def regression_network_submission(spark: SparkSession, table_dir: str, k: int =
 
 def classifier_comparison_submission(spark: SparkSession, table_dir: str, seed: int = SEED,
                                      models: tuple = tuple(registry.CLASSIFIERS)) -> DataFrame:
-    """Every classifier fitted on nine tenths, scored on the dev tenth by balanced accuracy;
-    a multinomial logistic meta-classifier on the members' dev classes predicts the rest."""
+    """Every classifier scored on a dev tenth by balanced accuracy; a multinomial logistic
+    meta-classifier, fitted on the members' classes for labelled rows that neither they nor the
+    dev tenth contain, is scored there too and predicts the rest."""
     base = run_dir(spark, "classifier_comparison_submission")
     ids = ingest.clean_labels(spark, table_dir, CLASSIFICATION).select("id")
     roles = sampling.tenth_holdout(ids, seed)
@@ -244,9 +257,11 @@ def classifier_comparison_submission(spark: SparkSession, table_dir: str, seed:
     width = len(scaler.positions)
     to_predict = _with_predict_rows(spark, table_dir, CLASSIFICATION, scaler)
     truth = dev.select("id", "label")
-    dev_preds, test_preds, scores = {}, {}, []
+    dev_preds, blend_preds, test_preds, scores = {}, {}, {}, []
+    base_rows, blend = _set_aside(train, seed)
     for name in models:
-        m = registry.CLASSIFIERS[name](spark, train, width)
+        m = registry.CLASSIFIERS[name](spark, base_rows, width)
+        blend_preds[name] = materialize(m.predict(spark, blend).select("id", "y"), spark, f"cmp-blend-{name}")
         dev_preds[name] = materialize(m.predict(spark, dev).select("id", "y"), spark, f"cmp-dev-{name}")
         test_preds[name] = materialize(m.predict(spark, to_predict).select("id", "y"), spark, f"cmp-test-{name}")
         r = balanced_accuracy(dev_preds[name].join(truth, "id").withColumnRenamed("y", "pred")).first()
@@ -257,10 +272,10 @@ def classifier_comparison_submission(spark: SparkSession, table_dir: str, seed:
         cols = [F.when(F.col(f"m_{n}") == c, 1.0).otherwise(0.0) for n in models for c in range(3)]
         return mat.withColumn("fv", array_to_vector(F.array(*cols)))
 
-    meta_in = one_hot_members(dev_preds).join(truth, "id").withColumn("label", F.col("label").cast("double"))
+    meta_in = one_hot_members(blend_preds).join(blend.select("id", F.col("label").cast("double").alias("label")), "id")
     meta = LogisticRegression(featuresCol="fv", labelCol="label", family="multinomial", regParam=1e-3,
                               maxIter=100).fit(meta_in)
-    stack_dev = meta.transform(meta_in).select("id", "label", F.col("prediction").cast("int").alias("pred"))
+    stack_dev = meta.transform(one_hot_members(dev_preds).join(truth, "id")).select("id", "label", F.col("prediction").cast("int").alias("pred"))
     r = balanced_accuracy(stack_dev).first()
     scores.append(("stack", float(r["balanced_accuracy"]) if r else None))
     write_table(spark.createDataFrame(scores, "model string, dev_balanced_accuracy double"), f"{base}/dev_scores")
@@ -273,7 +288,7 @@ def classifier_comparison_submission(spark: SparkSession, table_dir: str, seed:
 # --------------------------------------------------------------------------- network ensembles
 
 def _train_member(spark, rows: DataFrame, width_total: int, epochs: int, dropout, learning_rate: float, seed: int,
-                  train_filter, dev_filter):
+                  train_filter, dev_filter, units: int = 1024):
     """Fit one member: standardise on its train rows, train, keep the best dev epoch."""
     train_raw = rows.filter(train_filter)
     sc = FillAndStandardize.fit(train_raw, width=width_total)
@@ -282,7 +297,7 @@ def _train_member(spark, rows: DataFrame, width_total: int, epochs: int, dropout
     dev = scaled.filter(F.col("role") == "dev")
     dev_expanded = sampling.expand_copies(dev)
     net, log = classifiers.train_with_dev(spark, train, dev_expanded, len(sc.positions), epochs, dropout,
-                                          learning_rate, seed)
+                                          learning_rate, seed, units)
     return sc, net, log, dev_expanded
 
 
@@ -309,9 +324,9 @@ def _ensemble_outputs(spark, members, to_predict_raw: DataFrame, job: str, tag:
         v.select(F.lit("average").alias("combination"), "id", F.col("avg_y").alias("y")))
 
 
-def bootstrap_ensemble_submission(spark: SparkSession, table_dir: str, members: int = 5, epochs: int = 5,
+def bootstrap_ensemble_submission(spark: SparkSession, table_dir: str, members: int = 50, epochs: int = 100,
                                   dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4,
-                                  seed: int = SEED) -> DataFrame:
+                                  seed: int = SEED, units: int = 1024) -> DataFrame:
     """Class-weighted networks, each on its own bootstrap holdout (dev: floor(n/10) draws with
     replacement; train: rows never drawn), combined by vote and by mean probability."""
     labelled = materialize(ingest.labelled_matrix(spark, table_dir, CLASSIFICATION, "label"), spark, "labelled")
@@ -321,7 +336,7 @@ def bootstrap_ensemble_submission(spark: SparkSession, table_dir: str, members:
     for m in range(members):
         rows = labelled.join(draws.filter(F.col("member") == m).drop("member"), "id")
         sc, net, log, dev = _train_member(spark, rows, CLASSIFICATION.width, epochs, dropout, learning_rate, seed + m,
-                                          F.col("role") == "train", F.col("role") == "dev")
+                                          F.col("role") == "train", F.col("role") == "dev", units)
         fitted[m] = (sc, net)
         best = max(log, key=lambda e: (e[1], -e[0])) if log else (None, None, None)
         logs.append((m, best[0], best[1]))
@@ -329,7 +344,7 @@ def bootstrap_ensemble_submission(spark: SparkSession, table_dir: str, members:
     base = run_dir(spark, "bootstrap_ensemble_submission")
     write_table(spark.createDataFrame(logs, "member int, best_epoch int, dev_macro_recall double"), f"{base}/members")
     best_member = max(logs, key=lambda e: (e[2] if e[2] is not None else -1, -e[0]))[0]
-    classifiers.save_weights(spark, fitted[best_member][1], f"{base}/best_member_weights")
+    network.save_network(spark, fitted[best_member][1], f"{base}/best_member_weights")
     pooled_df = pooled[0]
     for p in pooled[1:]:
         pooled_df = pooled_df.unionByName(p)
@@ -339,7 +354,7 @@ def bootstrap_ensemble_submission(spark: SparkSession, table_dir: str, members:
     return _ensemble_outputs(spark, fitted, to_predict, "bootstrap_ensemble_submission", tag)
 
 
-def repeated_cv_ensemble_submission(spark: SparkSession, table_dir: str, iterations: int = 1, epochs: int = 3,
+def repeated_cv_ensemble_submission(spark: SparkSession, table_dir: str, iterations: int = 5, epochs: int = 100,
                                     dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4,
                                     seed: int = SEED) -> DataFrame:
     """Members over rotating ten-fold splits reshuffled each iteration (test fold f, dev fold
@@ -375,8 +390,15 @@ def repeated_cv_ensemble_submission(spark: SparkSession, table_dir: str, iterati
     return _ensemble_outputs(spark, fitted, to_predict, "repeated_cv_ensemble_submission", tag)
 
 
+#: Dropout of the input, the first and the second hidden layer, as tried by the grid search.
+DROPOUT_TRIPLES = (
+    (0.0, 0.0, 0.0), (0.0, 0.1, 0.0), (0.0, 0.1, 0.1), (0.0, 0.2, 0.0), (0.0, 0.2, 0.1), (0.0, 0.3, 0.0), (0.0, 0.3, 0.1), (0.0, 0.3, 0.2),
+    (0.0, 0.5, 0.0), (0.0, 0.5, 0.1), (0.0, 0.5, 0.3), (0.0, 0.5, 0.5), (0.0, 0.7, 0.1), (0.0, 0.7, 0.3), (0.0, 0.7, 0.5),
+)
+
+
 def dropout_grid_search(spark: SparkSession, table_dir: str,
-                        triples=((0.0, 0.0, 0.0), (0.2, 0.2, 0.2)), epochs: int = 2,
+                        triples=DROPOUT_TRIPLES, epochs: int = 50,
                         seed: int = SEED) -> DataFrame:
     """Per dropout triple: ten rotating folds, the epoch chosen on dev by macro recall, and the
     pooled test balanced accuracy: ``(dropout1, dropout2, dropout3, folds, mean_dev_macro_recall,
