@@ -173,6 +173,29 @@ def _alike(total: Column, other: Column, least: float) -> Column:
     return F.least(total, other) >= least * F.greatest(total, other) - 1e-6
 
 
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``bucket``, ``id``, ``total`` and ``group`` of the rows in buckets that hold several groups and more than one pair."""
+    placed = members.join(groups, F.col("id") == F.col("node"), "left").select("bucket", "id", "total", F.coalesce("component", "id").alias("group"))
+    several = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n")).filter("low < high and n > 2")
+    return placed.join(several.select("bucket"), "bucket", "left_semi")
+
+
+def _with_any_member(rest: DataFrame, contents: DataFrame, least: float) -> DataFrame:
+    """Pairs of each row and one member of its bucket, drawn by hash, so that a row meets another one in each bucket."""
+    drawn = rest.groupBy("bucket").agg(F.min_by(F.struct("id", "total", "group"), F.xxhash64("bucket", "id")).alias("drawn"))
+    met = rest.join(drawn, "bucket").filter((F.col("group") != F.col("drawn.group")) & _alike(F.col("total"), F.col("drawn.total"), least))
+    return met.select(F.least("id", "drawn.id").alias("a"), F.greatest("id", "drawn.id").alias("b")).distinct()
+
+
+def _across_groups(rest: DataFrame, contents: DataFrame, least: float) -> DataFrame:
+    """All pairs of a bucket whose rows are in different groups; a pair comes from the smallest bucket that it shares."""
+    banded = rest.join(contents.select("id", "bands"), "id")
+    x, y = (banded.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "total", "group", "bands"))) for s in "xy")
+    apart = (F.col("id_x") < F.col("id_y")) & (F.col("group_x") != F.col("group_y")) & _alike(F.col("total_x"), F.col("total_y"), least)
+    once = F.array_min(F.array_intersect("bands_x", "bands_y")) == F.col("bucket")
+    return x.join(y, "bucket").filter(apart & once).select(F.col("id_x").alias("a"), F.col("id_y").alias("b"))
+
+
 def near_groups(docs: DataFrame, id_col: str, text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """``id`` and ``group`` (the smallest id in it) of each document that has near copies.
 
@@ -181,9 +204,10 @@ def near_groups(docs: DataFrame, id_col: str, text_col: str = "text", least: flo
     compared as a whole; texts without words, NULL ones too, have no near copies.
 
     Documents with the same shingles are one from the start. Then each document is compared with the first one in each
-    of its buckets (same band, same value). Where a bucket is left with several groups, all its pairs from different
+    of its buckets (same band, same value). Where a bucket is left with several groups, its documents are compared with
+    another member, drawn anew for each bucket, which joins most of what belongs together. All pairs from different
     groups that were not compared yet follow. Pairs within a group add nothing, so no link between groups is missed
-    and a bucket full of copies costs one comparison a document.
+    and a bucket full of copies costs one or two comparisons a document.
     """
     with settings(docs.sparkSession, SMALL_BATCHES):
         return _near_groups(docs, id_col, text_col, least)
@@ -205,16 +229,14 @@ def _near_groups(docs: DataFrame, id_col: str, text_col: str, least: float) -> D
     texts = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(involved, "id", "left_semi"), spark, "near-dedup")
     links = materialize(similar(tested, texts, weights, least), spark, "near-dedup")
     groups = components(links)
-
-    placed = members.join(groups, F.col("id") == F.col("node"), "left").select("bucket", "id", "total", F.coalesce("component", "id").alias("group"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n")).filter("low < high and n > 2")
-    rest = materialize(placed.join(open_buckets.select("bucket"), "bucket", "left_semi"), spark, "near-dedup")
-    x, y = (rest.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "total", "group"))) for s in "xy")
-    more = (x.join(y, "bucket").filter((F.col("id_x") < F.col("id_y")) & (F.col("group_x") != F.col("group_y")) & _alike(F.col("total_x"), F.col("total_y"), least))
-            .select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
-    late = materialize(similar(more, texts, weights, least), spark, "near-dedup")
-    if not late.isEmpty():
-        groups = components(links.unionByName(late))
+    for candidates in (_with_any_member, _across_groups):
+        rest = materialize(_unsettled(members, groups), spark, "near-dedup")
+        pairs = materialize(candidates(rest, contents, least).join(tested, ["a", "b"], "left_anti"), spark, "near-dedup")
+        found = materialize(similar(pairs, texts, weights, least), spark, "near-dedup")
+        tested = tested.unionByName(pairs)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = components(links)
 
     same = signed.join(contents.select("content", F.col("id").alias("first")), "content").select("id", "first")
     return same.join(groups, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("group"))
