@@ -168,11 +168,61 @@ def similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: floa
     return both.mapInArrow(compare, "a long, b long")
 
 
+def lone_weights(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``id`` and ``lone``, the total weight of the shingles that no other of the ``texts`` has, where there are any."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column(1))
+            for a, b in slices(offsets, BUFFER_BYTES):
+                keys, weight = weighted_shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], weights)
+                ids = batch.column(0).take(pa.array(a + (keys >> np.uint64(44)).astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array((keys & np.uint64((1 << 44) - 1)).view(np.int64)), pa.array(weight)], ["id", "shingle", "weight"])
+
+    each = texts.select("id", "text").mapInArrow(shingles, "id long, shingle long, weight float").groupBy("shingle")
+    once = each.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.min("weight").alias("weight")).filter("n = 1")
+    return once.groupBy("id").agg(F.sum("weight").alias("lone"))
+
+
+def _can_match(total: str, common: str, other_total: str, other_common: str, least: float) -> Column:
+    """Whether two texts can be as similar as ``least``, by their total weights and what they have in common with any text."""
+    overlap = least / (1 + least) * (F.col(total) + F.col(other_total))
+    return (F.least(total, other_total) >= least * F.greatest(total, other_total) - 1e-6) & (F.least(common, other_common) >= overlap - 1e-6)
+
+
+def lone_weights(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``id`` and ``lone``, the total weight of the shingles that no other of the ``texts`` has, where there are any."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column(1))
+            for a, b in slices(offsets, BUFFER_BYTES):
+                keys, weight = weighted_shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], weights)
+                ids = batch.column(0).take(pa.array(a + (keys >> np.uint64(44)).astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array((keys & np.uint64((1 << 44) - 1)).view(np.int64)), pa.array(weight)], ["id", "shingle", "weight"])
+
+    each = texts.select("id", "text").mapInArrow(shingles, "id long, shingle long, weight float").groupBy("shingle")
+    once = each.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.min("weight").alias("weight")).filter("n = 1")
+    return once.groupBy("id").agg(F.sum("weight").alias("lone"))
+
+
 def _alike(total: Column, other: Column, least: float) -> Column:
     """Whether two total weights allow a similarity of ``least``."""
     return F.least(total, other) >= least * F.greatest(total, other) - 1e-6
 
 
+def _across_groups(members: DataFrame, least: float) -> DataFrame:
+    """Distinct pairs (a < b) of ``members`` that share a bucket but no group and can be as similar as ``least``.
+
+    Each member of a smaller group meets the members of the larger groups in its bucket; members of one group never meet.
+    """
+    sizes = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
+    x = members.join(sizes, ["bucket", "group"]).select("bucket", *(F.col(c).alias(f"{c}_x") for c in ("id", "total", "common", "group", "n")))
+    facing = x.join(sizes, "bucket").filter(F.struct("n_x", "group_x") < F.struct("n", "group")).drop("n_x", "group_x", "n")
+    pairs = facing.join(members, ["bucket", "group"]).filter(_can_match("total_x", "common_x", "total", "common", least))
+    return pairs.select(F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b")).distinct()
+
+
 def near_groups(docs: DataFrame, id_col: str, text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """``id`` and ``group`` (the smallest id in it) of each document that has near copies.
 
@@ -180,10 +230,11 @@ def near_groups(docs: DataFrame, id_col: str, text_col: str = "text", least: flo
     similarity of ``least`` or more; groups are the connected components of all links. Texts of fewer words are
     compared as a whole; texts without words, NULL ones too, have no near copies.
 
-    Documents with the same shingles are one from the start. Then each document is compared with the first one in each
-    of its buckets (same band, same value). Where a bucket is left with several groups, all its pairs from different
-    groups that were not compared yet follow. Pairs within a group add nothing, so no link between groups is missed
-    and a bucket full of copies costs one comparison a document.
+    Documents with the same shingles are one from the start. Each document is compared with the one in each of its
+    buckets (same band, same value) that has the least to itself. Where a bucket is left with several groups, its pairs
+    from different groups that were not compared yet follow. Pairs within a group add nothing, so a bucket full of
+    copies costs one comparison a document. Nor do pairs with a text that has too many shingles to itself: what two
+    texts have in common is at most what either shares with any other text, so this bound loses no link.
     """
     with settings(docs.sparkSession, SMALL_BATCHES):
         return _near_groups(docs, id_col, text_col, least)
@@ -196,22 +247,23 @@ def _near_groups(docs: DataFrame, id_col: str, text_col: str, least: float) -> D
     signed = materialize(signatures(docs, id_col, text_col, weights), spark, "near-dedup")
     contents = signed.groupBy("content").agg(F.min("id").alias("id"), F.first("total").alias("total"), F.first("bands").alias("bands"))
     buckets = contents.select("id", "total", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min(F.struct("id", "total")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = materialize(buckets.join(shared.select("bucket", "first"), "bucket"), spark, "near-dedup")
-
-    tested = materialize(members.filter((F.col("id") != F.col("first.id")) & _alike(F.col("total"), F.col("first.total"), least))
-                         .select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), spark, "near-dedup")
-    involved = members.select("id").distinct()
-    texts = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(involved, "id", "left_semi"), spark, "near-dedup")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    met = materialize(buckets.join(shared.select("bucket"), "bucket"), spark, "near-dedup")
+    texts = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(met.select("id").distinct(), "id", "left_semi"), spark, "near-dedup")
+    common = F.col("total") - F.coalesce("lone", F.lit(0.0))
+    members = materialize(met.join(lone_weights(texts, weights), "id", "left").select("bucket", "id", "total", common.alias("common"))
+                          .filter(F.col("common") >= least * F.col("total") - 1e-6), spark, "near-dedup")
+
+    centres = members.groupBy("bucket").agg(F.max(F.struct(F.col("common") / F.col("total"), "id", "total", "common")).alias("centre"))
+    facing = members.join(centres, "bucket").filter((F.col("id") != F.col("centre.id")) & _can_match("total", "common", "centre.total", "centre.common", least))
+    tested = materialize(facing.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct(), spark, "near-dedup")
     links = materialize(similar(tested, texts, weights, least), spark, "near-dedup")
     groups = components(links)
 
-    placed = members.join(groups, F.col("id") == F.col("node"), "left").select("bucket", "id", "total", F.coalesce("component", "id").alias("group"))
+    placed = members.join(groups, F.col("id") == F.col("node"), "left").select("bucket", "id", "total", "common", F.coalesce("component", "id").alias("group"))
     open_buckets = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n")).filter("low < high and n > 2")
     rest = materialize(placed.join(open_buckets.select("bucket"), "bucket", "left_semi"), spark, "near-dedup")
-    x, y = (rest.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "total", "group"))) for s in "xy")
-    more = (x.join(y, "bucket").filter((F.col("id_x") < F.col("id_y")) & (F.col("group_x") != F.col("group_y")) & _alike(F.col("total_x"), F.col("total_y"), least))
-            .select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
+    more = _across_groups(rest, least).join(tested, ["a", "b"], "left_anti")
     late = materialize(similar(more, texts, weights, least), spark, "near-dedup")
     if not late.isEmpty():
         groups = components(links.unionByName(late))
