@@ -265,11 +265,14 @@ def _near_groups(docs: DataFrame, id_col: str, text_col: str, least: float) -> D
     rest = materialize(placed.join(open_buckets.select("bucket"), "bucket", "left_semi"), spark, "near-dedup")
     more = _across_groups(rest, least).join(tested, ["a", "b"], "left_anti")
     late = materialize(similar(more, texts, weights, least), spark, "near-dedup")
-    if not late.isEmpty():
-        groups = components(links.unionByName(late))
+    between = late.select(*(F.col(c).alias(f"{c}_") for c in ("a", "b")))
+    for end in ("a", "b"):
+        between = between.join(groups.withColumnRenamed("component", end), F.col(f"{end}_") == F.col("node"), "left").drop("node").withColumn(end, F.coalesce(end, f"{end}_"))
+    merged = components(between.select("a", "b")).select(F.col("node").alias("group"), F.col("component").alias("whole"))
 
     same = signed.join(contents.select("content", F.col("id").alias("first")), "content").select("id", "first")
-    return same.join(groups, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("group"))
+    found = same.join(groups, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("group"))
+    return found.join(merged, "group", "left").select("id", F.coalesce("whole", "group").alias("group"))
 
 
 def label_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
