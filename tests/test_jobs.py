@@ -45,6 +45,14 @@ def test_regression_networks(spark, folder):
     assert {r.id for r in submissions.regression_network_submission(spark, folder, epochs=1).collect()} == want
 
 
+def test_every_sample_has_its_neighbours(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    rows = regressors.approx_knn_regressor(spark, folder).collect()
+    exact = {r.id: r.y for r in regressors.knn_regressor(spark, folder).collect()}
+    assert {r.id for r in rows} == set(exact)
+    assert all(len(set(r.neighbours)) == 100 and abs(r.y - exact[r.id]) < 1e-9 for r in rows)
+
+
 def test_ensemble_trains_every_member(spark, folder):
     rows = submissions.bootstrap_ensemble_submission(spark, folder, members=2, epochs=1, units=16)
     assert {r.combination for r in rows.select("combination").distinct().collect()} == {"vote", "average"}

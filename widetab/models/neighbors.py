@@ -7,19 +7,13 @@ task, which computes the distance block by one matrix product and emits only its
 per query (or, for kernel votes, one partial sum per query and class). The global top k is a
 window per query over (labelled blocks × k) candidates. No task ever holds more than two
 blocks, and no pair rows are emitted.
-
-For labelled sets too large for exact search, ``approximate_knn`` restricts candidates with
-random-projection hashing (MLlib ``BucketedRandomProjectionLSH``) and keeps the exact
-distance order within the candidates.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from widetab.models.trees import to_matrix
@@ -128,27 +122,9 @@ def kernel_vote(queries: DataFrame, train: DataFrame, gamma: float, classes: int
     return agg.select("id", best.alias("y"), (F.array_max(arr) / total).alias("share"))
 
 
-def approximate_knn(spark: SparkSession, queries: DataFrame, train: DataFrame, k: int, width: int,
-                    bucket_length: float | None = None, tables: int = 8, seed: int = 0) -> DataFrame:
-    """``(id, y, neighbours)`` from LSH candidates (exact distances among them).
-
-    Falls back to the nearest candidates found; a query with fewer than k candidates gets all
-    of them, so ``y`` is always the exact mean of the listed neighbours' targets.
-    """
-    if bucket_length is None:
-        bucket_length = float(np.sqrt(width))
-    lsh = BucketedRandomProjectionLSH(inputCol="fv", outputCol="hashes", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed)
-    tv = train.select("id", "y", array_to_vector("features").alias("fv"))
-    qv = queries.select("id", array_to_vector("features").alias("fv"))
-    model = lsh.fit(tv)
-    # the distance threshold is generous: bucketing, not the threshold, limits the candidates
-    joined = model.approxSimilarityJoin(qv, tv, threshold=float("inf"), distCol="dist")
-    cand = joined.select(F.col("datasetA.id").alias("qid"), F.col("datasetB.id").alias("tid"),
-                         F.col("datasetB.y").alias("y"), "dist")
-    w = Window.partitionBy("qid").orderBy("dist", "tid")
-    top = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return top.groupBy(F.col("qid").alias("id")).agg(
+def listed_neighbours(neighbours: DataFrame) -> DataFrame:
+    """``(id, y, neighbours)``: each query's neighbours, nearest first, and their plain mean target."""
+    return neighbours.groupBy(F.col("qid").alias("id")).agg(
         F.avg("y").alias("y"),
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "tid"))), lambda s: s["tid"]).alias("neighbours"),
     )
