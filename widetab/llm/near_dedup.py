@@ -214,11 +214,16 @@ def _alike(total: Column, other: Column, least: float) -> Column:
 def _across_groups(members: DataFrame, least: float) -> DataFrame:
     """Distinct pairs (a < b) of ``members`` that share a bucket but no group and can be as similar as ``least``.
 
-    Each member of a smaller group meets the members of the larger groups in its bucket; members of one group never meet.
+    Each member of a smaller group meets the members of the larger groups in its bucket, if the group's totals allow a
+    match at all; members of one group never meet.
     """
-    sizes = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
-    x = members.join(sizes, ["bucket", "group"]).select("bucket", *(F.col(c).alias(f"{c}_x") for c in ("id", "total", "common", "group", "n")))
-    facing = x.join(sizes, "bucket").filter(F.struct("n_x", "group_x") < F.struct("n", "group")).drop("n_x", "group_x", "n")
+    groups = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"), F.max("common").alias("common"), F.min("total").alias("low"), F.max("total").alias("high"))
+    x = members.join(groups.select("bucket", "group", "n"), ["bucket", "group"]).select("bucket", *(F.col(c).alias(f"{c}_x") for c in ("id", "total", "common", "group", "n")))
+    larger = F.struct("n_x", "group_x") < F.struct("n", "group")
+    nearest = F.least(F.greatest("total_x", "low"), "high")  # the total in the group's range that is closest to that of x
+    possible = ((F.least("total_x", nearest) >= least * F.greatest("total_x", nearest) - 1e-6)
+                & (F.least("common_x", "common") >= least / (1 + least) * (F.col("total_x") + F.col("low")) - 1e-6))
+    facing = x.join(groups, "bucket").filter(larger & possible).select("bucket", "group", "id_x", "total_x", "common_x")
     pairs = facing.join(members, ["bucket", "group"]).filter(_can_match("total_x", "common_x", "total", "common", least))
     return pairs.select(F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b")).distinct()
 
