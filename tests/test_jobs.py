@@ -40,6 +40,18 @@ def test_dropout_network_is_saved(spark, folder):
     assert net.spec.layers[1:] == [16, 16, 3]
 
 
+def test_dropout_network_chooses_among_a_hundred_epochs(spark, folder, monkeypatch):
+    asked = []
+
+    def untrained(spark, train, spec, epochs, on_epoch):
+        asked.append(epochs)
+        return network.Network(spec, network.flatten(network.init_params(spec)))
+
+    monkeypatch.setattr(network, "train_epochs", untrained)
+    classifiers.dropout_net_classifier(spark, folder, units=4)
+    assert asked == [100]
+
+
 def test_regression_networks(spark, folder):
     want = {r.id for r in regressors.knn_regressor(spark, folder).collect()}
     assert {r.id for r in submissions.regression_network_submission(spark, folder, epochs=1).collect()} == want

@@ -97,7 +97,7 @@ def refit_predict(spark: SparkSession, table_dir: str, rounds: int = 100) -> Dat
     return out
 
 
-def dropout_net_classifier(spark: SparkSession, table_dir: str, epochs: int = 20,
+def dropout_net_classifier(spark: SparkSession, table_dir: str, epochs: int = 100,
                            dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4, seed: int = 42, units: int = 1024) -> DataFrame:
     """Class-weighted dropout network (two 1024-unit ReLU layers) with the best dev epoch kept.
 
