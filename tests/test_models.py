@@ -110,6 +110,25 @@ def test_network_gradient_matches_finite_differences():
         assert grads[k][idx] == pytest.approx(num, rel=1e-4, abs=1e-7)
 
 
+def test_network_does_not_depend_on_the_cluster(spark):
+    X = np.random.default_rng(4).normal(size=(12_000, 2))
+    train = frame(spark, X, X[:, 0] - X[:, 1])
+    spec = network.NetSpec(layers=[2, 1], head="linear", batch_size=100)
+    setting, nets = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("1", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            nets.append(network.train_epochs(spark, train, spec, 1).params)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", setting)
+    assert np.allclose(nets[0], nets[1], rtol=0, atol=1e-12)
+
+
+def test_each_shard_is_a_partition(spark):
+    sizes = [r["count"] for r in network.in_shards(spark.range(16_000), 16).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 1_200
+
+
 def test_exact_knn_against_brute_force(spark):
     rng = np.random.default_rng(3)
     T = rng.normal(size=(40, 3))

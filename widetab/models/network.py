@@ -5,9 +5,10 @@ the training rows) runs mini-batch Adam over its own rows with NumPy and returns
 state scaled by its row count. The states are summed block by block on the executors
 (``Summarizer.sum`` over fixed-size vector blocks) and divided by the total row count — model
 averaging (McMahan et al. 2017). With one shard this is plain serial mini-batch training; with
-many, the global batch differs from serial training, so weights are repeatable for a fixed
-shard count only.
+many, the global batch differs from serial training.
 
+A shard holds about ``SHARD_ROWS`` rows, whatever the size of the table or the cluster: more
+rows make more shards, not larger ones, and the same rows give the same model everywhere.
 Shards are assigned by hashing the row id, so they do not depend on the input partitioning,
 and every epoch reads the training table again: a lost executor recomputes its shard.
 
@@ -34,6 +35,8 @@ from widetab.models.trees import to_matrix, uniform01
 from widetab.storage import ensure_checkpoint_dir
 
 BLOCK = 1 << 16
+#: A shard has so many rows at most, on average. It is part of the model: another number gives other weights.
+SHARD_ROWS = 5000
 
 
 @dataclass
@@ -233,6 +236,11 @@ def load_network(spark: SparkSession, path: str) -> Network:
     return Network(spec, params, settings["shift"], settings["scale"])
 
 
+def in_shards(rows: DataFrame, shards: int) -> DataFrame:
+    """``rows`` dealt by a hash of their id; each shard is a partition of its own."""
+    return rows.repartitionById(shards, F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+
+
 def train_epochs(spark: SparkSession, train: DataFrame, spec: NetSpec, epochs: int, shards: int | None = None,
                  on_epoch=None, label: str = "label", weight: str | None = None,
                  target_shift: float = 0.0, target_scale: float = 1.0) -> Network:
@@ -245,8 +253,7 @@ def train_epochs(spark: SparkSession, train: DataFrame, spec: NetSpec, epochs: i
     """
     sc = spark.sparkContext
     if shards is None:
-        rows = train.count()
-        shards = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), rows // 5000 + 1))
+        shards = train.count() // SHARD_ROWS + 1
     wcol = F.col(weight).cast("double") if weight else F.lit(1.0)
     if spec.class_weights and weight is None:
         cw = F.lit(1.0)
@@ -260,7 +267,7 @@ def train_epochs(spark: SparkSession, train: DataFrame, spec: NetSpec, epochs: i
     # shard once and checkpoint to the shared store: later epochs read the shards back
     # instead of shuffling the training rows again
     ensure_checkpoint_dir(spark)
-    data = data.repartition(shards, F.pmod(F.xxhash64("id"), F.lit(shards))).checkpoint(eager=True)
+    data = in_shards(data, shards).checkpoint(eager=True)
     width = spec.layers[0]
     params = flatten(init_params(spec))
     state = np.concatenate([params, np.zeros_like(params), np.zeros_like(params)])
@@ -300,12 +307,12 @@ def train_epochs(spark: SparkSession, train: DataFrame, spec: NetSpec, epochs: i
         agg = parts.groupBy("block").agg(
             vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("v"),
             F.sum("n").alias("n"), F.sum("steps").alias("steps"), F.sum("loss").alias("loss"),
-        ).toPandas().sort_values("block")
-        total_n = float(agg["n"].iloc[0])
-        state = np.concatenate([np.asarray(v, dtype=np.float64) for v in agg["v"]]) / total_n
-        step += int(round(float(agg["steps"].iloc[0]) / total_n))
+        ).toArrow()
+        total_n = agg["n"][0].as_py()
+        state = np.concatenate([agg["v"][int(i)].values.to_numpy() for i in np.argsort(agg["block"].to_numpy())]) / total_n
+        step += int(round(agg["steps"][0].as_py() / total_n))
         sb.unpersist()
         net = Network(spec, state[: state.size // 3].copy(), target_shift, target_scale)
-        if on_epoch is not None and on_epoch(epoch, net, float(agg["loss"].iloc[0]) / total_n):
+        if on_epoch is not None and on_epoch(epoch, net, agg["loss"][0].as_py() / total_n):
             break
     return net
