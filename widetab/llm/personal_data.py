@@ -31,8 +31,24 @@ def _phone(match: Column) -> Column:
     return F.length(_digits(match)).between(9, 15)
 
 
+#: Characters of an account number after its first four, and the countries that use so many.
+IBAN_REST = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG", 21: "AO CV GW LY MZ PT ST",
+    22: "DZ IR IS TR", 23: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 25: "BR EG PS QA UA", 26: "JO KW MU YE", 27: "MT SC", 28: "LC", 29: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Numbers with single spaces in them end where their country's do, as a word may follow; unbroken ones need no known country."""
+    known = "|".join(rf"(?:{'|'.join(of.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n}}}" for n, of in IBAN_REST.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{11,30}})(?![A-Za-z0-9])"
+
+
 def _iban(match: Column) -> Column:
-    """The account number, its first four characters moved to the end and letters read as 10 to 35, is 1 modulo 97."""
+    """Without spaces, its first four characters moved to the end and letters read as 10 to 35, the number is 1 modulo 97."""
+    match = F.translate(match, " ", "")
     moved = F.concat(F.substring(match, 5, 34), F.substring(match, 1, 4))
 
     def add(rest: Column, i: Column) -> Column:
@@ -62,7 +78,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _address, r"\bip\b|host|server|address|login"),
     Kind("card", r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,}+", _card, "card|visa|karte|carte|tarjeta|credit"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])", _iban, "iban|account|konto|compte|cuenta"),
+    Kind("iban", _iban_pattern(), _iban, "iban|account|konto|compte|cuenta"),
     # three groups of digits are too common to count without a word that says what they are
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", None, r"\bssn\b|social security", 0.2, 0.6),
 )
