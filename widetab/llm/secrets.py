@@ -36,6 +36,12 @@ class Rule:
 
 _ASSIGN = (r"([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]"
            r"|[Aa][Pp][Ii]_?[Kk][Ee][Yy])[\"']?\x20*[:=]\x20*[\"']?")
+_KEY = "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+_BREAK = r"[\x20\t]*+(?:\r?\n|\\r\\n|\\n)[\x20\t]*+"  # also as written in quoted strings
+#: Up to the END line; if another line of dashes or the end of the text comes first, up to the last line of key characters.
+_KEY_LINES = (r"(?:(?:[^-]++|-(?!----))*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
+              rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_BREAK}(?={_BREAK}))?"
+              rf"(?:{_BREAK}[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\\"']|\Z)))*+)")
 BASE_KINDS = ("assign", "access", "hex")
 RULES = (
     Rule("assign", _ASSIGN + "[A-Za-z0-9+/_.=-]", _ASSIGN + "([A-Za-z0-9+/_.=-]+)", 12, 2),
@@ -46,7 +52,7 @@ RULES = (
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]", "xox[abprs]-[A-Za-z0-9-]+", 20),
     Rule("google", "AIza[A-Za-z0-9_-]", "AIza[A-Za-z0-9_-]+", 39),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _KEY, _KEY + _KEY_LINES),
 )
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"
