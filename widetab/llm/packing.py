@@ -93,5 +93,9 @@ def sized(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in training sequences of 2,048 words."""
+    """Every document's place in training sequences of 2,048 words.
+
+    Only texts that are equal up to white space are kept apart; near copies may share a sequence. To keep those apart
+    too, give ``pack`` their group as the cluster.
+    """
     return pack(sized(read(spark, folder, "documents")))
