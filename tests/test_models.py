@@ -71,6 +71,22 @@ def test_boosting_fits_a_step(spark):
     assert err < 1.0
 
 
+@pytest.mark.parametrize("kind", ["squared", "huber"])
+def test_boosting_does_not_collect_the_targets(spark, monkeypatch, kind):
+    X = np.random.default_rng(6).integers(0, 4, size=(3_000, 2))
+    train = frame(spark, X, X[:, 0] + np.arange(3_000) / 7_000)
+    data, sizes, collect = trees.HistogramData(spark, train, n_bins=4), [], type(train).collect
+
+    def counted(df):
+        rows = collect(df)
+        sizes.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(train), "collect", counted)
+    trees.fit_boosting(spark, data, 1, trees.GrowSpec(max_depth=1), kind)
+    assert sizes and max(sizes) < 1_000
+
+
 def test_missing_values_take_a_learned_branch(spark):
     X = np.array([[v] for v in [1.0, 2.0, np.nan, np.nan, 8.0, 9.0] * 5])
     y = np.array([0, 0, 1, 1, 1, 1] * 5)

@@ -479,7 +479,7 @@ class LevelGrower:
         return best_split, ", ".join(fields)
 
     def _search(self, h: DataFrame, active: dict, best_split, schema):
-        """Best split per (tree, node, feature block).
+        """Best split per (tree, node); on the driver's path and the executors' alike, one row for each.
 
         Each partition emits its histograms already combined: at most active nodes × features ×
         bins rows. When that bound times the partition count is below ``collect_cells``, the
@@ -526,10 +526,14 @@ class LevelGrower:
                     yield pd.DataFrame(groups(carry, keys, False))
 
             ordered = h.repartition(*keys).sortWithinPartitions(*keys)
-            return ordered.mapInPandas(search, schema).collect()
+            found = ordered.mapInPandas(search, schema)
+            # of equal gains, the first feature's split
+            rank = F.struct(F.col("feature") >= 0, F.round("gain", 12), -F.col("feature"))
+            best = found.groupBy("tree", "node").agg(F.max_by(F.struct(*found.columns), rank).alias("best"))
+            return best.select("best.*").collect()
         # each partition emits at most `cells` combined rows, so the collected size is bounded;
         # on the driver a node's features are searched in one pass instead of block by block
-        summed = h.toPandas()
+        summed = h.toArrow().to_pandas()
         if summed.empty:
             return []
         summed = summed.sort_values(["tree", "node"], kind="stable").reset_index(drop=True)
@@ -687,15 +691,15 @@ def fit_boosting(spark: SparkSession, data: HistogramData, rounds: int, spec: Gr
 
 def _boost(spark, data, rounds, spec, kind, classes, learning_rate, lam, alpha, huber_quantile, seed):
     sc = spark.sparkContext
-    stats = data.table.groupBy("label").agg(F.sum("weight").alias("w")).collect()
-    total = sum(r["w"] for r in stats)
     if kind in ("squared", "huber"):
-        mean = sum(r["label"] * r["w"] for r in stats) / total
+        centre = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
         if kind == "huber":
-            mean = float(data.table.agg(F.percentile_approx("label", 0.5, 10000)).first()[0])
-        base = np.array([mean])
+            centre = F.percentile_approx("label", 0.5, 10000)
+        base = np.array([float(data.table.agg(centre).first()[0])])
         model_kind = "boost"
     else:
+        stats = data.table.groupBy("label").agg(F.sum("weight").alias("w")).collect()
+        total = sum(r["w"] for r in stats)
         prior = np.zeros(classes)
         for r in stats:
             prior[int(r["label"])] += r["w"]
