@@ -25,16 +25,17 @@ def segmentations(text):
 
 def test_all_segmentations_count():
     draw = np.random.default_rng(1)
-    speller = Speller(PieceTree.of(PIECES), np.log(draw.dirichlet(np.ones(len(PIECES) + 1), 3).T))
-    words, counts = ["a", "babab", "xab", "abba", "é"], draw.integers(0, 5, (5, 3)).astype(float)
-    used = np.zeros_like(speller.log_p)
+    speller = Speller(PieceTree.of(PIECES), draw.dirichlet(np.ones(len(PIECES) + 1), 3).T)
+    words, counts = ["a", "babab", "xab", "abba", "é"], draw.integers(0, 5, (5, 3))
+    used = np.zeros_like(speller.p)
     for word, score, times in zip(words, speller.score(words), counts, strict=True):
         ways = list(segmentations("▁" + word))
-        chances = np.array([np.exp(speller.log_p[way].sum(0)) for way in ways])
+        chances = np.array([speller.p[way].prod(0) for way in ways])
         assert score == pytest.approx(np.log(chances.sum(0)))
         for way, chance in zip(ways, chances / chances.sum(0), strict=True):
             np.add.at(used, way, chance * times)
-    assert speller.expected(words, counts) == pytest.approx(used)
+    found = speller.expected(words * 3, np.repeat(np.arange(3), len(words)), counts.T.ravel())
+    assert found == pytest.approx(used)
 
 
 def test_lots_cover_all_words():

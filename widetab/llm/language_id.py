@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from widetab.llm.tables import read
 
 PASSES = 2
-#: Weight, in pieces, of what all languages share within each language's own counts, and of an even spread within that.
-SHARED, EVEN = 200.0, 1000.0
-#: Words are runs of letters in lower case; a longer run is read in stretches of this many.
-WORD = re.compile(r"[^\W\d_]{1,200}")
+#: Share of each language's probabilities that all languages have in common, and share of these that is spread evenly.
+SHARED, EVEN = 0.02, 0.02
+#: Words are runs of letters in lower case; a longer run is read in stretches of this many, whose probability a double can hold.
+WORD = re.compile(r"[^\W\d_]{1,32}")
 #: Words are spelt in lots of so many characters, and a task remembers the scores of so many words.
-LOT, REMEMBERED = 100_000, 200_000
+LOT, REMEMBERED = 50_000, 200_000
 WORD_START = "▁"
 CHARACTER_BITS = 21
 LONGEST_PIECE = 1 << 10
@@ -94,10 +94,10 @@ class Cuts:
 
 @dataclass(frozen=True)
 class Speller:
-    """Log-probabilities of pieces (rows; the last is any character that no piece has) by language (columns)."""
+    """Probabilities of pieces (rows; the last is any character that no piece has) by language (columns)."""
 
     tree: PieceTree
-    log_p: np.ndarray
+    p: np.ndarray
 
     def cuts(self, words: list[str]) -> Cuts:
         letters = (w if w.isalpha() else "".join(c for c in w if c.isalpha()) for w in words)
@@ -115,38 +115,39 @@ class Speller:
                 lone[at] = False
         rest = np.flatnonzero(lone)
         start, length = np.concatenate([*start, rest]), np.concatenate([*length, np.ones(len(rest), np.int64)])
-        piece = np.concatenate([*piece, np.full(len(rest), len(self.log_p) - 1)])
+        piece = np.concatenate([*piece, np.full(len(rest), len(self.p) - 1)])
         key = (start + length - first[word[start]]) * LONGEST_PIECE + length
         order = np.argsort(key, kind="stable")
         edges = np.append(0, np.flatnonzero(np.diff(key[order])) + 1).tolist()
         start, length, piece = start[order], length[order], piece[order]
         return Cuts(first, last, start, start + length, piece, word[start], list(zip(edges, [*edges[1:], len(order)], strict=True)))
 
-    def forward(self, cuts: Cuts) -> np.ndarray:
-        """Log-probability of everything before each place, summed over all ways to cut it."""
-        total = np.full((cuts.last[-1] + 1, self.log_p.shape[1]), -np.inf)
-        total[cuts.first] = 0
-        for a, b in cuts.groups:
-            end = cuts.end[a:b]
-            total[end] = np.logaddexp(total[end], total[cuts.start[a:b]] + self.log_p[cuts.piece[a:b]])
-        return total
-
     def score(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
         cuts = self.cuts(words)
-        return self.forward(cuts)[cuts.last]
+        return np.log(forward(cuts, self.p[cuts.piece])[cuts.last])
 
-    def expected(self, words: list[str], counts: np.ndarray) -> np.ndarray:
-        """How often each language uses each piece, for ``counts`` of words by language."""
+    def expected(self, words: list[str], language: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """How often each language uses each piece, if it has each word so many times."""
         cuts = self.cuts(words)
-        before = self.forward(cuts)
-        after = np.full_like(before, -np.inf)
-        after[cuts.last] = 0
+        spoken = language[cuts.word]
+        chance = self.p[cuts.piece, spoken]
+        before = forward(cuts, chance)
+        after = np.zeros_like(before)
+        after[cuts.last] = count / before[cuts.last]
         for a, b in reversed(cuts.groups):
-            start = cuts.start[a:b]
-            after[start] = np.logaddexp(after[start], after[cuts.end[a:b]] + self.log_p[cuts.piece[a:b]])
-        share = np.exp(before[cuts.start] + self.log_p[cuts.piece] + after[cuts.end] - before[cuts.last[cuts.word]]) * counts[cuts.word]
-        return np.column_stack([np.bincount(cuts.piece, s, len(self.log_p)) for s in share.T])
+            after[cuts.start[a:b]] += after[cuts.end[a:b]] * chance[a:b]
+        used = np.bincount(cuts.piece * self.p.shape[1] + spoken, before[cuts.start] * chance * after[cuts.end], self.p.size)
+        return used.reshape(self.p.shape)
+
+
+def forward(cuts: Cuts, chance: np.ndarray) -> np.ndarray:
+    """Probability of everything before each place, summed over all ways to cut it, given that of each edge."""
+    total = np.zeros((cuts.last[-1] + 1, *chance.shape[1:]))
+    total[cuts.first] = 1
+    for a, b in cuts.groups:
+        total[cuts.end[a:b]] += total[cuts.start[a:b]] * chance[a:b]
+    return total
 
 
 def lots(words: list[str]) -> Iterator[slice]:
@@ -174,20 +175,20 @@ def learn_languages(docs: DataFrame, pieces: list[str], text_col: str = "text",
     sizes = sorted((r.lang, r["count"]) for r in known.groupBy("lang").count().collect())
     languages, k = [lang for lang, _ in sizes], len(sizes)
     tree = PieceTree.of(pieces)
-    speller = Speller(tree, np.full((len(pieces) + 1, k), -np.log(len(pieces) + 1)))
+    speller = Speller(tree, np.full((len(pieces) + 1, k), 1 / (len(pieces) + 1)))
     for _ in range(passes if k else 0):
         shared = docs.sparkSession.sparkContext.broadcast((speller, {lang: i for i, lang in enumerate(languages)}))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             speller, place = shared.value
-            used, seen = np.zeros_like(speller.log_p), [Counter() for _ in place]
+            used, seen = np.zeros_like(speller.p), [Counter() for _ in place]
 
             def spell() -> None:
-                words = list(set().union(*seen))
-                for lot in lots(words):
-                    used[:] += speller.expected(words[lot], np.array([[c[w] for c in seen] for w in words[lot]], float))
-                for c in seen:
-                    c.clear()
+                for lang, counts in enumerate(seen):
+                    words, count = list(counts), np.fromiter(counts.values(), float)
+                    for lot in lots(words):
+                        used[:] += speller.expected(words[lot], np.full(lot.stop - lot.start, lang), count[lot])
+                    counts.clear()
 
             for batch in batches:
                 for text, lang in zip(batch["text"], batch["lang"], strict=True):
@@ -199,11 +200,11 @@ def learn_languages(docs: DataFrame, pieces: list[str], text_col: str = "text",
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(lang), pa.array(used[piece, lang])], ["piece", "lang", "used"])
 
         found = known.mapInArrow(run, "piece long, lang long, used double").groupBy("piece", "lang").agg(F.sum("used").alias("used")).toPandas()
-        used = np.zeros_like(speller.log_p)
+        used = np.zeros_like(speller.p)
         used[found.piece, found.lang] = found.used
-        common = used.sum(1, keepdims=True) + EVEN / len(used)
-        used += SHARED * common / common.sum()
-        speller = Speller(tree, np.log(used / used.sum(0)))
+        own, common = used / np.maximum(used.sum(0), 1), used.sum(1, keepdims=True) / max(used.sum(), 1)
+        common = (1 - EVEN) * common + EVEN / len(used)
+        speller = Speller(tree, (1 - SHARED) * own + SHARED * common)
     return LanguageModel(languages, np.log([n for _, n in sizes]), speller)
 
 
