@@ -9,8 +9,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widetab.functions.columns import round_half_even
+from widetab.functions.columns import argmax, round_half_even
 from widetab.models import network, registry, search
+from widetab.models.members import TrainedMembers, predict_members, train_members
 from widetab.models.prepare import split_prepared
 from widetab.operators import ensembles as ens
 from widetab.operators import sampling, selection
@@ -287,41 +288,27 @@ def classifier_comparison_submission(spark: SparkSession, table_dir: str, seed:
 
 # --------------------------------------------------------------------------- network ensembles
 
-def _train_member(spark, rows: DataFrame, width_total: int, epochs: int, dropout, learning_rate: float, seed: int,
-                  train_filter, dev_filter, units: int = 1024):
-    """Fit one member: standardise on its train rows, train, keep the best dev epoch."""
-    train_raw = rows.filter(train_filter)
-    sc = FillAndStandardize.fit(train_raw, width=width_total)
-    scaled = materialize(rows.select("id", "label", "role", "copies", sc.column().alias("features")), spark, "member")
-    train = scaled.filter(F.col("role") == "train")
-    dev = scaled.filter(F.col("role") == "dev")
-    dev_expanded = sampling.expand_copies(dev)
-    net, log = classifiers.train_with_dev(spark, train, dev_expanded, len(sc.positions), epochs, dropout,
-                                          learning_rate, seed, units)
-    return sc, net, log, dev_expanded
-
-
-def _ensemble_outputs(spark, members, to_predict_raw: DataFrame, job: str, tag: str) -> DataFrame:
-    """Vote and average over the members' test probabilities, both written as CSV."""
-    frames = []
-    for m, (sc, net) in members.items():
-        rows = to_predict_raw.select("id", sc.column().alias("features"))
-        p = net.predict(spark, rows).select(F.lit(0).cast("long").alias("run_id"), F.lit(m).alias("member"),
-                                            F.lit("test").alias("split"), "id", "probability")
-        frames.append(p)
-    probs = frames[0]
-    for f in frames[1:]:
-        probs = probs.unionByName(f)
-    base = run_dir(spark, job)
-    write_table(probs, f"{base}/member_probabilities")
-    stored = spark.read.parquet(f"{base}/member_probabilities")
-    v = ens.vote_and_average(stored)
-    vote = v.select("id", F.col("vote_y").alias("y"))
-    avg = v.select("id", F.col("avg_y").alias("y"))
-    write_csv(vote, f"{base}/{tag}_vote.csv")
-    write_csv(avg, f"{base}/{tag}_average.csv")
-    return v.select(F.lit("vote").alias("combination"), "id", F.col("vote_y").alias("y")).unionByName(
-        v.select(F.lit("average").alias("combination"), "id", F.col("avg_y").alias("y")))
+def _member_outputs(spark: SparkSession, table_dir: str, trained: TrainedMembers, labelled: DataFrame, scored_role: str, base: str, tag: str) -> DataFrame:
+    """Log, best model, pooled score and member probabilities of an ensemble as tables; its vote and average as CSV files."""
+    best = trained.epochs.groupBy("member", "shard").agg(F.max(F.struct("score", -F.col("epoch"))).alias("best")).select(
+        "member", "shard", (-F.col("best.col2")).alias("best_epoch"), F.col("best.score").alias("dev_macro_recall"))
+    write_table(trained.epochs, f"{base}/epochs")
+    write_table(best, f"{base}/members")
+    winner = spark.read.parquet(f"{base}/members").groupBy("member").agg(F.avg("dev_macro_recall").alias("score")).orderBy(F.desc("score"), "member").first().member
+    write_table(trained.networks.filter(F.col("member") == winner), f"{base}/best_member")
+    pooled = sampling.expand_copies(trained.held_out.filter(F.col("role") == scored_role)).join(labelled.select("id", "label"), "id")
+    write_table(balanced_accuracy(pooled.withColumn("pred", argmax(F.col("probability")))), f"{base}/pooled_{scored_role}_score")
+    chances = predict_members(trained.networks, ingest.prediction_rows(spark, table_dir, CLASSIFICATION))
+    write_table(chances.select(F.lit(0).cast("long").alias("run_id"), "member", F.lit("test").alias("split"), "id", "probability"), f"{base}/member_probabilities")
+    combined = materialize(ens.vote_and_average(spark.read.parquet(f"{base}/member_probabilities")), spark, "combined")
+    vote, average = (combined.select(F.lit(name).alias("combination"), "id", F.col(c).alias("y")) for name, c in (("vote", "vote_y"), ("average", "avg_y")))
+    for name, rows in (("vote", vote), ("average", average)):
+        write_csv(rows.select("id", "y"), f"{base}/{tag}_{name}.csv")
+    return vote.unionByName(average)
+
+
+def _member_specs(count: int, dropout: tuple, learning_rate: float, seed: int, units: int) -> dict[int, network.NetSpec]:
+    return {m: classifiers.dropout_spec(CLASSIFICATION.width, dropout, learning_rate, seed + m, units) for m in range(count)}
 
 
 def bootstrap_ensemble_submission(spark: SparkSession, table_dir: str, members: int = 50, epochs: int = 100,
@@ -330,64 +317,26 @@ def bootstrap_ensemble_submission(spark: SparkSession, table_dir: str, members:
     """Class-weighted networks, each on its own bootstrap holdout (dev: floor(n/10) draws with
     replacement; train: rows never drawn), combined by vote and by mean probability."""
     labelled = materialize(ingest.labelled_matrix(spark, table_dir, CLASSIFICATION, "label"), spark, "labelled")
-    draws = sampling.bootstrap_holdout(spark, labelled.select("id"), members, seed)
-    draws = materialize(draws, spark, "bootstrap-draws")
-    fitted, logs, pooled = {}, [], []
-    for m in range(members):
-        rows = labelled.join(draws.filter(F.col("member") == m).drop("member"), "id")
-        sc, net, log, dev = _train_member(spark, rows, CLASSIFICATION.width, epochs, dropout, learning_rate, seed + m,
-                                          F.col("role") == "train", F.col("role") == "dev", units)
-        fitted[m] = (sc, net)
-        best = max(log, key=lambda e: (e[1], -e[0])) if log else (None, None, None)
-        logs.append((m, best[0], best[1]))
-        pooled.append(net.predict(spark, dev).join(dev.select("id", "label"), "id").select("label", F.col("y").alias("pred")))
-    base = run_dir(spark, "bootstrap_ensemble_submission")
-    write_table(spark.createDataFrame(logs, "member int, best_epoch int, dev_macro_recall double"), f"{base}/members")
-    best_member = max(logs, key=lambda e: (e[2] if e[2] is not None else -1, -e[0]))[0]
-    network.save_network(spark, fitted[best_member][1], f"{base}/best_member_weights")
-    pooled_df = pooled[0]
-    for p in pooled[1:]:
-        pooled_df = pooled_df.unionByName(p)
-    write_table(balanced_accuracy(pooled_df), f"{base}/pooled_dev_score")
+    draws = materialize(sampling.bootstrap_holdout(spark, labelled.select("id"), members, seed), spark, "bootstrap-draws")
+    trained = train_members(labelled, draws, _member_specs(members, dropout, learning_rate, seed, units), epochs, "bootstrap-members", seed)
     tag = f"bootstrap_{dropout[0]}_{dropout[1]}_{dropout[2]}_lr_{learning_rate:f}_members_{members}"
-    to_predict = ingest.prediction_rows(spark, table_dir, CLASSIFICATION)
-    return _ensemble_outputs(spark, fitted, to_predict, "bootstrap_ensemble_submission", tag)
+    return _member_outputs(spark, table_dir, trained, labelled, "dev", run_dir(spark, "bootstrap_ensemble_submission"), tag)
 
 
 def repeated_cv_ensemble_submission(spark: SparkSession, table_dir: str, iterations: int = 5, epochs: int = 100,
                                     dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4,
-                                    seed: int = SEED) -> DataFrame:
+                                    seed: int = SEED, units: int = 1024) -> DataFrame:
     """Members over rotating ten-fold splits reshuffled each iteration (test fold f, dev fold
     f+1, train the rest), combined by vote and by mean probability."""
     labelled = materialize(ingest.labelled_matrix(spark, table_dir, CLASSIFICATION, "label"), spark, "labelled")
-    folds = materialize(sampling.repeated_kfold(labelled.select("id"), iterations, 10, seed), spark, "cv-folds")
     base = run_dir(spark, "repeated_cv_ensemble_submission")
-    write_table(folds, f"{base}/folds")
-    fitted, logs, oof = {}, [], []
-    for it in range(iterations):
-        f_it = folds.filter(F.col("iteration") == it).select("id", "fold")
-        for f in range(10):
-            role = (F.when(F.col("fold") == f, F.lit("test"))
-                    .when(F.col("fold") == (f + 1) % 10, F.lit("dev")).otherwise(F.lit("train")))
-            rows = labelled.join(f_it, "id").withColumn("role", role).withColumn("copies", F.lit(1))
-            m = it * 10 + f
-            sc, net, log, _ = _train_member(spark, rows, CLASSIFICATION.width, epochs, dropout, learning_rate,
-                                            seed + m, F.col("role") == "train", F.col("role") == "dev")
-            fitted[m] = (sc, net)
-            best = max(log, key=lambda e: (e[1], -e[0])) if log else (None, None, None)
-            logs.append((m, it, f, best[0], best[1]))
-            test = rows.filter(F.col("role") == "test").select("id", "label", sc.column().alias("features"))
-            oof.append(net.predict(spark, test).join(test.select("id", "label"), "id")
-                       .select("label", F.col("y").alias("pred")))
-    write_table(spark.createDataFrame(logs, "member int, iteration int, fold int, best_epoch int, "
-                                            "dev_macro_recall double"), f"{base}/members")
-    pooled = oof[0]
-    for p in oof[1:]:
-        pooled = pooled.unionByName(p)
-    write_table(balanced_accuracy(pooled), f"{base}/pooled_test_score")
+    write_table(sampling.repeated_kfold(labelled.select("id"), iterations, 10, seed), f"{base}/folds")
+    folds = spark.read.parquet(f"{base}/folds")
+    roles = sampling.rotating_splits(folds.select(F.struct("iteration", "id").alias("id"), "fold")).select(
+        (F.col("id.iteration") * 10 + F.col("split")).cast("int").alias("member"), "id.id", "role", F.lit(1).alias("copies"))
+    trained = train_members(labelled, roles, _member_specs(10 * iterations, dropout, learning_rate, seed, units), epochs, "cv-members", seed)
     tag = f"cv_{dropout[0]}_{dropout[1]}_{dropout[2]}_lr_{learning_rate:f}_iter_{iterations}"
-    to_predict = ingest.prediction_rows(spark, table_dir, CLASSIFICATION)
-    return _ensemble_outputs(spark, fitted, to_predict, "repeated_cv_ensemble_submission", tag)
+    return _member_outputs(spark, table_dir, trained, labelled, "test", base, tag)
 
 
 #: Dropout of the input, the first and the second hidden layer, as tried by the grid search.
@@ -397,32 +346,19 @@ DROPOUT_TRIPLES = (
 )
 
 
-def dropout_grid_search(spark: SparkSession, table_dir: str,
-                        triples=DROPOUT_TRIPLES, epochs: int = 50,
-                        seed: int = SEED) -> DataFrame:
+def dropout_grid_search(spark: SparkSession, table_dir: str, triples=DROPOUT_TRIPLES, epochs: int = 50,
+                        seed: int = SEED, units: int = 1024) -> DataFrame:
     """Per dropout triple: ten rotating folds, the epoch chosen on dev by macro recall, and the
     pooled test balanced accuracy: ``(dropout1, dropout2, dropout3, folds, mean_dev_macro_recall,
-    pooled_test_balanced_accuracy)``."""
+    pooled_test_balanced_accuracy)``. All triples see the same folds and starting weights."""
     labelled = materialize(ingest.labelled_matrix(spark, table_dir, CLASSIFICATION, "label"), spark, "labelled")
-    folds = materialize(sampling.kfold(labelled.select("id"), 10, seed), spark, "grid-folds")
-    out = []
-    for triple in triples:
-        oof, devs = [], []
-        for f in range(10):
-            role = (F.when(F.col("fold") == f, F.lit("test"))
-                    .when(F.col("fold") == (f + 1) % 10, F.lit("dev")).otherwise(F.lit("train")))
-            rows = labelled.join(folds, "id").withColumn("role", role).withColumn("copies", F.lit(1))
-            sc, net, log, _ = _train_member(spark, rows, CLASSIFICATION.width, epochs, triple, 1e-4, seed + f,
-                                            F.col("role") == "train", F.col("role") == "dev")
-            devs.append(max((e[1] for e in log), default=0.0))
-            test = rows.filter(F.col("role") == "test").select("id", "label", sc.column().alias("features"))
-            oof.append(net.predict(spark, test).join(test.select("id", "label"), "id")
-                       .select("label", F.col("y").alias("pred")))
-        pooled = oof[0]
-        for p in oof[1:]:
-            pooled = pooled.unionByName(p)
-        r = balanced_accuracy(pooled).first()
-        out.append((float(triple[0]), float(triple[1]), float(triple[2]), 10, sum(devs) / len(devs),
-                    float(r["balanced_accuracy"]) if r else None))
-    return spark.createDataFrame(out, "dropout1 double, dropout2 double, dropout3 double, folds int, "
-                                      "mean_dev_macro_recall double, pooled_test_balanced_accuracy double")
+    splits = materialize(sampling.rotating_splits(sampling.kfold(labelled.select("id"), 10, seed)), spark, "grid-folds")
+    roles = splits.select(F.explode(F.array(*[(F.col("split") + 10 * t).cast("int") for t in range(len(triples))])).alias("member"), "id", "role", F.lit(1).alias("copies"))
+    specs = {10 * t + f: classifiers.dropout_spec(CLASSIFICATION.width, triple, 1e-4, seed + f, units) for t, triple in enumerate(triples) for f in range(10)}
+    trained = train_members(labelled, roles, specs, epochs, "grid-members", seed)
+    triple_of = F.floor(F.col("member") / 10).cast("int").alias("triple")
+    best = trained.epochs.groupBy("member", "shard").agg(F.max("score").alias("score")).groupBy(triple_of).agg(F.avg("score").alias("mean_dev_macro_recall"))
+    tested = trained.held_out.filter("role = 'test'").join(labelled.select("id", "label"), "id").select(triple_of, "label", argmax(F.col("probability")).alias("pred"))
+    settings = spark.createDataFrame([(t, *map(float, triple)) for t, triple in enumerate(triples)], "triple int, dropout1 double, dropout2 double, dropout3 double")
+    return materialize(settings.join(best, "triple").join(balanced_accuracy(tested, ("triple",)), "triple").select(
+        "dropout1", "dropout2", "dropout3", F.lit(10).alias("folds"), "mean_dev_macro_recall", F.col("balanced_accuracy").alias("pooled_test_balanced_accuracy")), spark, "dropout_grid_search")
