@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,44 @@ def test_boosting_fits_a_step(spark):
     assert err < 1.0
 
 
+@pytest.mark.parametrize("kind", ["squared", "huber", "softmax"])
+def test_stored_margins_give_the_same_trees(spark, monkeypatch, kind):
+    X = np.random.default_rng(8).normal(size=(200, 5))
+    train = frame(spark, X, np.round(X[:, 0] > 0.3) + (X[:, 1] > 1))
+    grown = []
+    for every in (2, 100):
+        monkeypatch.setattr(trees, "STORE_EVERY", every)
+        data = trees.HistogramData(spark, train, n_bins=16)
+        grown.append(trees.fit_boosting(spark, data, 5, trees.GrowSpec(max_depth=2), kind, classes=3 if kind == "softmax" else 1).trees)
+    assert len(grown[0]) == len(grown[1]) == (15 if kind == "softmax" else 5)
+    for a, b in zip(*grown, strict=True):
+        assert all(np.array_equal(u, v) for u, v in zip(a.arrays(), b.arrays(), strict=True)) and np.allclose(a.values(1), b.values(1))
+
+
+def test_samples_follow_the_weights():
+    weight = np.repeat([1.0, 5.0, 0.0, 2000.0], 5000)
+    rows = pd.DataFrame({"id": np.arange(20_000)})
+    drawn = trees.weight_drawn(lambda B, pdf: weight[pdf["id"]], weight.sum(), 10_030_000, 3, 1)
+    counts = drawn(None, rows)
+    assert np.array_equal(counts, drawn(None, rows)) and np.array_equal(counts[7:99], drawn(None, rows[7:99]))
+    assert np.allclose(counts.reshape(4, -1).mean(1), 10_030_000 / weight.sum() * np.array([1, 5, 0, 2000]), rtol=0.05)
+    assert np.allclose(counts.reshape(4, -1).var(1)[:2], [1, 5], rtol=0.1)
+    assert abs(np.corrcoef(counts[:5000], trees.weight_drawn(lambda B, pdf: weight[pdf["id"]], weight.sum(), 10_030_000, 3, 2)(None, rows)[:5000])[0, 1]) < 0.05
+
+
+def test_adaboost_fits_and_predicts_one_of_its_trees(spark, monkeypatch):
+    monkeypatch.setattr(trees, "STORE_EVERY", 3)
+    X = np.random.default_rng(9).normal(size=(300, 3))
+    y = 10 * (X[:, 0] > 0) + 3 * X[:, 1]
+    train = frame(spark, X, y)
+    model = trees.fit_adaboost(spark, trees.HistogramData(spark, train, n_bins=32), rounds=8)
+    found = {r.id: r.y for r in trees.predict(spark, model, train).collect()}
+    got = np.array([found[i] for i in range(300)])
+    assert 1 - ((got - y) ** 2).mean() / y.var() > 0.6
+    outputs = trees.tree_outputs(model.trees, trees.apply_bins(X, model.edges, 32).astype(np.int64), 32, 1)[:, :, 0]
+    assert len(model.trees) > 3 and np.isclose(outputs, got[:, None]).any(1).all()
+
+
 @pytest.mark.parametrize("kind", ["squared", "huber"])
 def test_boosting_does_not_collect_the_targets(spark, monkeypatch, kind):
     X = np.random.default_rng(6).integers(0, 4, size=(3_000, 2))

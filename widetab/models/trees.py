@@ -17,8 +17,9 @@ Design (one Spark job per tree level, however many trees grow together):
 3. Only the best split per (node, block) reaches the driver, which keeps the best per node
    and extends the trees.
 
-Boosting keeps no per-row state between rounds: the executors recompute the margin of every
-row from the broadcast trees, so a lost executor recomputes its partition from the inputs.
+Boosting stores the running margin of every row (AdaBoost: its weight) with the binned table, every
+``STORE_EVERY`` rounds. Scans start from the stored values and evaluate only the trees since then, so
+every round costs the same, and a lost executor reads its partition again from the store.
 
 Split score for statistic channels (G_k, H): Σ_k T(G_k)² / (H + λ), T soft-thresholding by α
 (Chen and Guestrin 2016). With G = Σ y and H = n this is the variance reduction; with
@@ -37,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from widetab.storage import run_dir
+from widetab.storage import discard, run_dir
 
 # --------------------------------------------------------------------------- hashing
 
@@ -283,6 +284,17 @@ class GrowSpec:
     handle_missing: bool = False      # learn a default branch for missing values
 
 
+#: Rounds of boosting between two stored states of the rows.
+STORE_EVERY = 50
+
+
+def binned(pdf: pd.DataFrame, n_bins: int) -> np.ndarray:
+    """The bins of stored rows as a matrix."""
+    B = np.stack(pdf["bins"].values).astype(np.int64)
+    B[B < 0] = n_bins
+    return B
+
+
 class HistogramData:
     """A training set binned once and stored: ``(id, label, weight, bins array<smallint>)``."""
 
@@ -305,11 +317,38 @@ class HistogramData:
                                     "bins": list(B)})
 
         schema = "id long, label double, weight double, bins array<smallint>"
-        path = run_dir(spark, "histogram-data")
-        src.mapInPandas(binning, schema).write.parquet(path)
+        self.path, self.table = None, None
+        self._store(src.mapInPandas(binning, schema))
+
+    def _store(self, table: DataFrame) -> None:
+        """Write ``table`` and scan it from now on; what it replaces is removed."""
+        before, old = self.path, self.table
+        self.path = run_dir(self.spark, "histogram-data")
+        table.write.parquet(self.path)
         # every tree level scans the table again; a lost cached block is re-read from the store
-        self.table = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+        self.table = self.spark.read.parquet(self.path).persist(StorageLevel.MEMORY_AND_DISK)
         self.partitions = self.table.rdd.getNumPartitions()
+        if before:
+            old.unpersist()
+            discard(self.spark, before)
+
+    def advance(self, margin_fn=None, weight_fn=None) -> None:
+        """Store each row's margin or weight as these functions have it now."""
+        nb = self.n_bins
+
+        def run(it):
+            for pdf in it:
+                if len(pdf) == 0:
+                    continue
+                B = binned(pdf, nb)
+                if margin_fn is not None:
+                    pdf = pdf.assign(margin=list(margin_fn(B, pdf)))
+                if weight_fn is not None:
+                    pdf = pdf.assign(weight=weight_fn(B, pdf))
+                yield pdf
+
+        schema = "id long, label double, weight double, bins array<smallint>" + (", margin array<double>" if margin_fn is not None else "")
+        self._store(self.table.mapInPandas(run, schema))
 
     def release(self) -> None:
         """Drop the cached copy; the table stays readable from the store."""
@@ -351,13 +390,12 @@ class LevelGrower:
             for pdf in it:
                 if len(pdf) == 0:
                     continue
-                B = np.stack(pdf["bins"].values).astype(np.int64)
-                B[B < 0] = nb
+                B = binned(pdf, nb)
                 y = pdf["label"].values.astype(np.float64)
                 w0 = pdf["weight"].values.astype(np.float64)
                 ids = pdf["id"].values.astype(np.int64)
-                margin = margin_fn(B, ids) if margin_fn is not None else np.zeros((len(y), max(classes, 1)))
-                w_base = weight_fn(B, ids, y, w0) if weight_fn is not None else w0
+                margin = margin_fn(B, pdf) if margin_fn is not None else np.zeros((len(y), max(classes, 1)))
+                w_base = weight_fn(B, pdf) if weight_fn is not None else w0
                 offs = np.arange(width, dtype=np.int64) * (nb + 1)
                 stats_cache = None
                 for t, arrays in enumerate(st["trees"]):
@@ -646,18 +684,15 @@ def predict(spark: SparkSession, model: TreeEnsemble, rows: DataFrame, features:
     return rows.select("id", features).mapInPandas(run, schema)
 
 
-def _margin_fn(trees_b, edges_n_bins, base, classes, kind):
-    n_bins = edges_n_bins
+def _margin_fn(trees_b, n_bins, base, classes, stored):
+    """The margins of rows: what is ``stored`` with them, or else ``base``, plus the broadcast trees."""
 
-    def margin(B, ids):
-        trees = trees_b.value
-        if kind == "boost":
-            m = np.full((B.shape[0], 1), base[0] if base is not None else 0.0)
-            for tr in trees:
-                m[:, 0] += tr.values(1)[route(tr.arrays(), B, n_bins)][:, 0]
-            return m
-        m = np.zeros((B.shape[0], classes)) + (base if base is not None else 0.0)
-        for t, tr in enumerate(trees):
+    def margin(B, pdf):
+        if stored:
+            m = np.stack(pdf["margin"].values).astype(np.float64)
+        else:
+            m = np.zeros((B.shape[0], classes)) + base
+        for t, tr in enumerate(trees_b.value):
             m[:, t % classes] += tr.values(1)[route(tr.arrays(), B, n_bins)][:, 0]
         return m
     return margin
@@ -708,9 +743,14 @@ def _boost(spark, data, rounds, spec, kind, classes, learning_rate, lam, alpha,
         model_kind = "softmax"
     trees: list[Tree] = []
     per_round = classes if model_kind == "softmax" else 1
+    stored = 0
     for r in range(rounds):
-        trees_b = sc.broadcast(list(trees))
-        margin = _margin_fn(trees_b, data.n_bins, base, classes, model_kind)
+        if r and r % STORE_EVERY == 0:
+            recent = sc.broadcast(trees[stored:])
+            data.advance(margin_fn=_margin_fn(recent, data.n_bins, base, per_round, stored))
+            stored = len(trees)
+        trees_b = sc.broadcast(trees[stored:])
+        margin = _margin_fn(trees_b, data.n_bins, base, per_round, stored)
         delta = 0.0
         if kind == "huber":
             delta = _residual_quantile(data, margin, huber_quantile)
@@ -722,26 +762,59 @@ def _boost(spark, data, rounds, spec, kind, classes, learning_rate, lam, alpha,
 
 
 def _residual_quantile(data: HistogramData, margin, q: float) -> float:
+    data_bins = data.n_bins
+
     def res(it):
         for pdf in it:
             if len(pdf) == 0:
                 continue
-            B = np.stack(pdf["bins"].values).astype(np.int64)
-            m = margin(B, pdf["id"].values)
+            m = margin(binned(pdf, data_bins), pdf)
             yield pd.DataFrame({"r": np.abs(pdf["label"].values - m[:, 0])})
     v = data.table.mapInPandas(res, "r double").agg(F.percentile_approx("r", q, 10000)).first()[0]
     return float(v or 0.0)
 
 
+def poisson(u: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """Poisson counts from uniforms. Beyond a mean of 500 the count is the mean, rounded up or down at random."""
+    count = np.floor(mean + u)
+    small = mean <= 500
+    u, mean = u[small], mean[small]
+    chance = np.exp(-mean)
+    total, k, counts = chance.copy(), 0, np.zeros(len(mean))
+    while (more := (u > total) & (k < 2000)).any():
+        counts += more
+        k += 1
+        chance = chance * mean / k
+        total += chance
+    count[small] = counts
+    return count
+
+
 def fit_adaboost(spark: SparkSession, data: HistogramData, rounds: int = 100, learning_rate: float = 0.2,
                  max_depth: int = 3, seed: int = 0) -> TreeEnsemble:
-    """AdaBoost.R2 with square loss; row weights are recomputed on the executors each round."""
+    """AdaBoost.R2 with square loss; each tree is fitted on a sample drawn by weight.
+
+    The weights in ``data`` are those of the last stored round afterwards, so it serves one fit.
+    """
     try:
         return _adaboost(spark, data, rounds, learning_rate, max_depth, seed)
     finally:
         data.release()
 
 
+def weight_drawn(weight_fn, total: float, rows: int, seed: int, round_: int):
+    """How often each stored row is in a round's sample: about ``rows`` draws in all, each row by its share of the weights.
+
+    Counts are Poisson draws from a hash of seed, round and id, so every scan of a round sees the same sample.
+    """
+
+    def drawn(B, pdf):
+        ids = pdf["id"].to_numpy()
+        u = uniform01(np.full(len(ids), seed + 11), np.full(len(ids), round_), ids)
+        return poisson(u, weight_fn(B, pdf) * rows / total)
+    return drawn
+
+
 def _adaboost(spark, data, rounds, learning_rate, max_depth, seed):
     sc = spark.sparkContext
     spec = GrowSpec(max_depth=max_depth)
@@ -749,45 +822,51 @@ def _adaboost(spark, data, rounds, learning_rate, max_depth, seed):
     history: list[tuple[float, float]] = []   # (max_error, beta) per kept tree
     weights: list[float] = []
     n_bins = data.n_bins
-
-    def make_weight_fn(trees_b, hist_b):
-        def weight(B, ids, y, w0):
-            w = w0.astype(np.float64).copy()
-            for tr, (emax, beta) in zip(trees_b.value, hist_b.value):
-                p = tr.values(1)[route(tr.arrays(), B, n_bins)][:, 0]
-                loss = (np.abs(y - p) / emax) ** 2 if emax > 0 else np.zeros_like(y)
-                w = w * np.power(beta, (1.0 - loss) * learning_rate)
+    stored = 0
+
+    def weights_after(kept):
+        """Row weights: what is stored with them, changed by the trees and losses in ``kept``."""
+        def weight(B, pdf):
+            y, w = pdf["label"].to_numpy(), pdf["weight"].to_numpy().astype(np.float64)
+            for tr, (emax, beta) in kept.value:
+                e = np.abs(y - tr.values(1)[route(tr.arrays(), B, n_bins)][:, 0])
+                w = w * np.power(beta, (1.0 - (e / emax) ** 2) * learning_rate)
             return w
         return weight
 
-    for r in range(rounds):
-        trees_b = sc.broadcast(list(trees))
-        hist_b = sc.broadcast(list(history))
-        wfn = make_weight_fn(trees_b, hist_b)
-        tree = LevelGrower(data, Objective("variance", k=1), spec, 0, seed + r).grow(1, weight_fn=wfn)[0]
-        tb = sc.broadcast(tree)
+    def totals(weight_fn, tree=None):
+        """Rows, largest error and sums of the weights and of the weighted squared errors."""
+        shared = sc.broadcast(tree)
 
-        def errors(it, wfn=wfn, tb=tb):
+        def run(it):
             for pdf in it:
                 if len(pdf) == 0:
                     continue
-                B = np.stack(pdf["bins"].values).astype(np.int64)
-                y = pdf["label"].values
-                w = wfn(B, pdf["id"].values, y, pdf["weight"].values)
-                p = tb.value.values(1)[route(tb.value.arrays(), B, n_bins)][:, 0]
-                yield pd.DataFrame({"w": w, "e": np.abs(y - p)})
+                B, t = binned(pdf, n_bins), shared.value
+                e = np.abs(pdf["label"].to_numpy() - t.values(1)[route(t.arrays(), B, n_bins)][:, 0]) if t else np.zeros(len(pdf))
+                yield pd.DataFrame({"w": weight_fn(B, pdf), "e": e})
 
+        sums = data.table.mapInPandas(run, "w double, e double").agg(
+            F.count("*"), F.max("e"), F.sum("w"), F.sum(F.col("w") * F.col("e") * F.col("e"))).first()
+        return [float(v or 0.0) for v in sums]
+
+    for r in range(rounds):
+        if r and r % STORE_EVERY == 0:
+            data.advance(weight_fn=weights_after(sc.broadcast(list(zip(trees[stored:], history[stored:], strict=True)))))
+            stored = len(trees)
+        wfn = weights_after(sc.broadcast(list(zip(trees[stored:], history[stored:], strict=True))))
+        n, _, total, _ = totals(wfn)
+        if total <= 0:
+            break
+        sample = weight_drawn(wfn, total, int(n), seed, r)
+        tree = LevelGrower(data, Objective("variance", k=1), spec, 0, seed + r).grow(1, weight_fn=sample)[0]
         # one pass: Σ w (e / emax)² = Σ w e² / emax², so the loss needs no second aggregation
-        e = data.table.mapInPandas(errors, "w double, e double")
-        agg = e.agg(F.max("e").alias("emax"), F.sum("w").alias("sw"),
-                    F.sum(F.col("w") * F.col("e") * F.col("e")).alias("swe2")).first()
-        emax, sw = float(agg["emax"] or 0.0), float(agg["sw"] or 0.0)
-        if emax <= 0 or sw <= 0:
+        _, emax, _, squares = totals(wfn, tree)
+        if emax <= 0:
             trees.append(tree)
             weights.append(1.0)
-            history.append((0.0, 1.0))
             break
-        avg_loss = float(agg["swe2"]) / (emax * emax) / sw
+        avg_loss = squares / (emax * emax) / total
         if avg_loss >= 0.5:
             if not trees:
                 trees.append(tree)

@@ -12,6 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders named by this process, which it may remove again.
+_NAMED: set[str] = set()
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared storage root of this session (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -26,7 +30,17 @@ def work_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
-    return f"{work_dir(spark)}/widetab/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/widetab/{job}-{uuid.uuid4().hex[:12]}"
+    _NAMED.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``run_dir`` named in this process; any other path is left alone."""
+    if path in _NAMED:
+        _NAMED.remove(path)
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
