@@ -13,7 +13,8 @@ def normalise(v, places: int = 6):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, places) + 0.0
+        # sums of doubles depend on their order; beyond a million that shows before the last place asked for
+        return round(v, places) + 0.0 if abs(v) < 1e6 else float(f"{v:.{places + 7}g}")
     if isinstance(v, (list, tuple)):
         return tuple(normalise(x, places) for x in v)
     if hasattr(v, "tolist"):

@@ -168,3 +168,20 @@ def test_best_epoch_earliest_maximum_and_floor(spark):
     assert got == {(1, 0): (1, 0.7)}
     assert math.isclose(ens.best_member(ens.best_epoch(df)).first()["dev_score"], 0.7)
     assert np.isfinite(0.7)
+
+
+def test_heartbeat_features_need_no_shuffle(spark, data_dir):
+    from widetab.operators import signals
+    from widetab.plans import matrices, rhythm
+
+    folder = f"{data_dir}/sf0.01"
+    table = rhythm.ecg_feature_table(spark, folder)
+    for plan in (table, matrices.compact_signals(spark, folder)):
+        assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+    found = {r.id: r.features for r in table.filter("has_rate").collect()}
+    parts = signals.merge_blocks(*signals.feature_blocks(rhythm.detected(spark, folder)))
+    want = {r.id: r.features for r in parts.collect()}
+    assert found.keys() == want.keys() and want
+    assert all(len(found[i]) == 362 and np.allclose(found[i], want[i]) for i in want)
+    rest = table.filter("not has_rate").collect()
+    assert len(rest) + len(found) == table.count() and all(r.features == [None] * 362 for r in rest)

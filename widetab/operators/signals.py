@@ -2,10 +2,11 @@
 
 Per recording, a zero-phase FIR band-pass (3–45 Hz) and a QRS detector run in NumPy inside
 ``mapInPandas`` (a recording is one row, at most 60 s × 300 Hz, so every task's memory is
-bounded by its batch). Everything after detection is plain Spark: templates are array slices
-around each peak, exploded to one row per (recording, beat, offset); heart rates come from a
-``lag`` window per recording; statistics are grouped aggregates. Windows and groups are keyed
-by recording, so none grows with the number of recordings.
+bounded by its batch). The table of features is computed in the same pass. Its parts are also there
+as plain Spark jobs on the detected beats: templates are array slices around each peak, exploded to
+one row per (recording, beat, offset); heart rates come from a ``lag`` window per recording;
+statistics are grouped aggregates. Windows and groups are keyed by recording, so none grows with
+the number of recordings.
 
 Detector (after Hamilton 2002, simplified): the band-passed signal is differentiated,
 rectified and averaged over 80 ms; peaks of that envelope at least 200 ms apart are accepted
@@ -170,14 +171,38 @@ def merge_blocks(rates: DataFrame, means: DataFrame, variances: DataFrame) -> Da
                                    "template_variance").alias("features"))
 
 
-def feature_table(detected: DataFrame, rate: float = RATE) -> DataFrame:
-    """``(id, features array<double>, has_rate)`` for every recording: 2 + 2·180 values, all
-    NULL when the recording has no usable rate or template."""
+def heartbeat_features(filtered: np.ndarray, peaks: np.ndarray, rate: float = RATE) -> np.ndarray | None:
+    """Rate mean and variance, template means and template variances of one recording; None without a usable rate."""
     before, after = template_bounds(rate)
-    width = 2 + 2 * (before + after)
-    rates, means, variances = feature_blocks(detected, rate)
-    merged = merge_blocks(rates, means, variances)
-    out = detected.select("id").join(merged, "id", "left")
-    empty = F.array_repeat(F.lit(None).cast("double"), width)
-    return out.select("id", F.coalesce(F.col("features"), empty).alias("features"),
-                      F.col("features").isNotNull().alias("has_rate"))
+    kept = peaks[(peaks >= before) & (peaks + after <= len(filtered))]
+    if len(kept) < 2:
+        return None
+    bpm = 60.0 * rate / np.diff(kept)
+    bpm = bpm[(bpm >= MIN_BPM) & (bpm <= MAX_BPM)]
+    if not len(bpm):
+        return None
+    smooth = np.convolve(bpm, np.ones(3), "full")[1:-1] / np.convolve(np.ones(len(bpm)), np.ones(3), "full")[1:-1]
+    templates = filtered[kept[:, None] + np.arange(-before, after)]
+    return np.concatenate([[smooth.mean(), smooth.var()], templates.mean(0), templates.var(0)])
+
+
+def feature_table(signals: DataFrame, rate: float = RATE) -> DataFrame:
+    """``(id, features array<double>, has_rate)`` for every compacted recording in ``(id, signal)``: 2 + 2·180 values,
+    all NULL when the recording has no usable rate or template.
+
+    A recording is filtered, searched for beats and summarised where it is read, so nothing is shuffled. The values are
+    those of ``merge_blocks``.
+    """
+    h, width = fir_bandpass(rate), 2 + 2 * sum(template_bounds(rate))
+
+    def run(it):
+        for pdf in it:
+            found = []
+            for s in pdf["signal"].values:
+                x = np.asarray(s, dtype=np.float64) if s is not None else np.zeros(0)
+                y = zero_phase(x, h) if len(x) > 1 else x
+                found.append(heartbeat_features(y, detect_peaks(y, rate), rate))
+            yield pd.DataFrame({"id": pdf["id"], "features": [[None] * width if f is None else f for f in found],
+                                "has_rate": [f is not None for f in found]})
+
+    return signals.select("id", "signal").mapInPandas(run, "id long, features array<double>, has_rate boolean")

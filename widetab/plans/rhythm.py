@@ -64,7 +64,7 @@ def heart_rate_stats(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def ecg_feature_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(id, features[362], has_rate)`` for every recording."""
-    return signals.feature_table(detected(spark, table_dir))
+    return signals.feature_table(compacted(spark, table_dir))
 
 
 def merge_feature_blocks(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def cross_val_on(spark, usable: DataFrame, rounds: int, k: int = 3) -> DataFrame
 
 
 def _features(spark, table_dir):
-    return materialize(signals.feature_table(detected(spark, table_dir)), spark, "ecg-features")
+    return materialize(signals.feature_table(compacted(spark, table_dir)), spark, "ecg-features")
 
 
 def oversampled_holdout(spark: SparkSession, table_dir: str, rounds: int = 100) -> DataFrame:

@@ -5,9 +5,9 @@ label file ``(id, y)``. Exports are dirty: feature rows and label rows repeat, c
 instead of NULL, regression label ids are written as floats, and some labels are NULL or out
 of range. Everything here is a lazy DataFrame plan; nothing is collected.
 
-Shuffle plan: feature rows are de-duplicated by ``id`` (hash-partitioned on id), and the join
-with the label rows is on the same key, so the wide feature rows shuffle once. The label side
-is small per row; Spark's adaptive execution broadcasts it only when its measured size is
+Shuffle plan: where ids can repeat, feature rows are de-duplicated by ``id`` (hash-partitioned on
+id), and the join with the label rows is on the same key, so the wide feature rows shuffle once at
+most. The label side is small per row; Spark's adaptive execution broadcasts it only when its measured size is
 under the broadcast threshold.
 """
 
@@ -30,20 +30,20 @@ class Task:
     label_type: str      # 'double' or 'int'
     classes: tuple | None  # valid classes, None for a real-valued target
     width: int | None    # feature columns, None for a signal
+    repeats: bool        # whether the sample table can hold an id more than once
 
 
-REGRESSION = Task("regression", "reg_features", "reg_targets", "double", None, REG_WIDTH)
-CLASSIFICATION = Task("classification", "cls_features", "cls_targets", "int", (0, 1, 2), CLS_WIDTH)
-RHYTHM = Task("rhythm", "ecg_signals", "ecg_targets", "int", (0, 1, 2, 3), None)
+REGRESSION = Task("regression", "reg_features", "reg_targets", "double", None, REG_WIDTH, True)
+CLASSIFICATION = Task("classification", "cls_features", "cls_targets", "int", (0, 1, 2), CLS_WIDTH, False)
+RHYTHM = Task("rhythm", "ecg_signals", "ecg_targets", "int", (0, 1, 2, 3), None, False)
 TASKS = (REGRESSION, CLASSIFICATION, RHYTHM)
 
 
 def feature_rows(spark: SparkSession, table_dir: str, task: Task) -> DataFrame:
     """``(id, features array<double>)``, one row per id, NaN and gaps as NULL."""
-    raw = read_table(spark, table_dir, task.samples)
-    if task.width is None:
-        return raw.select("id", F.col("signal").alias("features")).dropDuplicates(["id"])
-    return raw.select("id", feature_array(task.width).alias("features")).dropDuplicates(["id"])
+    features = F.col("signal") if task.width is None else feature_array(task.width)
+    rows = read_table(spark, table_dir, task.samples).select("id", features.alias("features"))
+    return rows.dropDuplicates(["id"]) if task.repeats else rows
 
 
 def sample_ids(spark: SparkSession, table_dir: str, task: Task) -> DataFrame:
