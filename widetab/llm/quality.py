@@ -16,6 +16,8 @@ from widetab.storage import materialize
 
 #: At most this many labelled documents are fitted on, and a fifth of them is kept for calibration.
 LABELLED = 6000
+#: With fewer labels of either class, nothing is judged.
+FEWEST = 10
 ROUNDS = 2
 #: In each round, a view passes on up to this many documents of each class that it is this sure of.
 PASSED_ON = 500
@@ -135,8 +137,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, row_col: str, id_col: str
     ``row_col`` numbers the rows of ``docs``; ``labels`` has ``id_col`` and ``quality`` (1 good, 0 poor; others are
     ignored, and so are ids with both). Features of all documents are computed once and stored. Each round, both views
     score every unlabelled document, and documents that one is sure of become examples of the other. A regression on
-    held-out labels weighs the two. NULL metadata is a value of its own and a NULL text is empty. Without labels of
-    both classes every document scores 1.
+    held-out labels, a fifth of each class, weighs the two. NULL metadata is a value of its own and a NULL text is empty.
+    With fewer than ``FEWEST`` labels of either class every document scores 1, so that none is lost for lack of labels.
     """
     spark = docs.sparkSession
     with settings(spark, SMALL_BATCHES):
@@ -147,10 +149,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, row_col: str, id_col: str
     chosen = known.orderBy(F.xxhash64("row"), "row").limit(labelled)
     sample = features.join(chosen, "row").orderBy("row").toArrow()
     y = sample["y"].to_numpy().astype(float)
-    if len(np.unique(y)) < 2:
+    if min((y == 0).sum(), (y == 1).sum()) < FEWEST:
         return features.select("row", F.lit(1.0).alias("score"), F.lit(0.0).alias("text_margin"), F.lit(0.0).alias("meta_margin"))
     views = _views(sample)
-    held = np.arange(len(y)) % 5 == 0
+    held = np.where(y == 1, np.cumsum(y == 1), np.cumsum(y == 0)) % 5 == 1
     taught = [[(v[~held], y[~held])] for v in views]
     unlabelled = features.join(known.select("row"), "row", "left_anti")
 
