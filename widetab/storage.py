@@ -8,6 +8,8 @@ sub-folder, so concurrent or repeated runs never overwrite each other.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+@contextmanager
+def recorded() -> Iterator[set[str]]:
+    """The folders that are named inside the block, known once it ends."""
+    before, inside = set(_NAMED), set()
+    yield inside
+    inside |= _NAMED - before
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``run_dir`` named in this process; any other path is left alone."""
     if path in _NAMED:
