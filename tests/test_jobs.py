@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 
 import numpy as np
@@ -11,7 +12,8 @@ import pytest
 from widetab.models import network
 from widetab.operators.metrics import r2_score
 from widetab.operators.signals import zero_phase
-from widetab.plans import classifiers, features, regressors, submissions
+from widetab.plans import classifiers, features, regressors, saved_networks, submissions
+from widetab.sources.ingest import CLASSIFICATION, REGRESSION, prediction_rows
 
 
 @pytest.fixture(scope="module")
@@ -36,20 +38,30 @@ def test_saved_network_predicts_the_same(spark, tmp_path):
 def test_dropout_network_is_saved(spark, folder):
     rows = classifiers.dropout_net_classifier(spark, folder, epochs=1, units=16)
     assert rows.count() > 0 and {r.y for r in rows.collect()} <= {0, 1, 2}
-    net = network.load_network(spark, stored(spark, "dropout_net_classifier-*/best_weights"))
-    assert net.spec.layers[1:] == [16, 16, 3]
+    (net,) = spark.read.parquet(stored(spark, "dropout_net_classifier-*/best_weights")).collect()
+    assert json.loads(net.settings)["layers"][1:] == [16, 16, 3]
 
 
-def test_dropout_network_chooses_among_a_hundred_epochs(spark, folder, monkeypatch):
-    asked = []
-
-    def untrained(spark, train, spec, epochs, on_epoch):
-        asked.append(epochs)
-        return network.Network(spec, network.flatten(network.init_params(spec)))
-
-    monkeypatch.setattr(network, "train_epochs", untrained)
+def test_dropout_network_chooses_among_a_hundred_epochs(spark, folder):
     classifiers.dropout_net_classifier(spark, folder, units=4)
-    assert asked == [100]
+    epochs = spark.read.parquet(stored(spark, "dropout_net_classifier-*/epochs"))
+    assert sorted(r.epoch for r in epochs.collect()) == list(range(100))
+
+
+def test_saved_networks_predict_from_raw_features(spark, folder):
+    rows = saved_networks.saved_network_predictions(spark, folder, epochs=2, regressor_epochs=1, units=8)
+    found = rows.toPandas()
+    for name, task in (("classifier", CLASSIFICATION), ("regressor", REGRESSION)):
+        own = found[found.network == name]
+        want = prediction_rows(spark, folder, task)
+        assert sorted(own.id) == sorted(r.id for r in want.select("id").collect())
+        assert np.allclose(own.y_saved, own.y_loaded, rtol=1e-9, atol=0)
+        path = stored(spark, f"saved_networks-*/{name}/network")
+        few = {r.id: r.y for r in saved_networks.predict_saved(spark, path, want.filter("id % 2 = 0")).collect()}
+        assert all(few[i] == pytest.approx(y, rel=1e-9) for i, y in zip(own.id, own.y_loaded, strict=True) if i in few)
+    scaled = found[found.network == "regressor"].set_index("id").y_saved
+    again = {r.id: r.y for r in regressors.mlp_regressor(spark, folder, epochs=1).collect()}
+    assert all(again[i] == pytest.approx(y, rel=1e-3) for i, y in scaled.items())
 
 
 def test_regression_networks(spark, folder):

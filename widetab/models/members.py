@@ -18,11 +18,11 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from widetab.models.network import NetSpec, SHARD_ROWS, forward, init_params, output_grad, softmax
+from widetab.models.network import SHARD_ROWS, NetSpec, Network, forward, init_params, output_grad, softmax
 from widetab.storage import materialize
 
 TRAINED = "member int, shard int, kind string, epoch int, score double, loss double, id long, probability array<double>, settings string, weights array<float>"
@@ -126,11 +126,13 @@ def _table(**columns) -> pa.Table:
     return pa.table([pa.nulls(rows, f.type) if f.name not in columns else pa.array(v if isinstance(v := columns[f.name], list | np.ndarray) else [v] * rows, f.type) for f in schema], schema=schema)
 
 
-def train_members(labelled: DataFrame, roles: DataFrame, specs: dict[int, NetSpec], epochs: int, job: str, seed: int = 0, shard_rows: int = SHARD_ROWS) -> TrainedMembers:
+def train_members(labelled: DataFrame, roles: DataFrame, specs: dict[int, NetSpec], epochs: int, job: str, seed: int = 0, shard_rows: int = SHARD_ROWS,
+                  scaling: tuple[np.ndarray, np.ndarray] | None = None) -> TrainedMembers:
     """Train one classifier for each member in ``roles``.
 
     ``labelled`` has (id, label, features), ``roles`` (member, id, role, copies) with 'train', 'dev' and perhaps 'test'. The
-    first width in a member's spec is that of the raw features; gaps are filled with the mean of its training rows.
+    first width in a member's spec is that of the raw features; gaps are filled with the mean of its training rows, by
+    which they are also standardised. ``scaling`` gives a mean and a scale for each feature to use instead.
     """
     shards = labelled.count() // shard_rows + 1
     rows = labelled.select("id", "label", "features").join(roles.select("member", "id", "role", "copies"), "id")
@@ -148,6 +150,8 @@ def train_members(labelled: DataFrame, roles: DataFrame, specs: dict[int, NetSpe
         mean = np.nansum(own, 0) / seen
         scale = np.sqrt(np.nansum((own - mean) ** 2, 0) / max(len(own), 1))
         scale[scale == 0] = 1
+        if scaling is not None:
+            mean, scale = scaling
         mean, scale = mean.astype(np.float32), scale.astype(np.float32)
         x = np.nan_to_num((x - mean) / scale).astype(np.float32)
         dev = role == "dev"
@@ -173,6 +177,8 @@ def train_members(labelled: DataFrame, roles: DataFrame, specs: dict[int, NetSpe
 def predict_members(networks: DataFrame, rows: DataFrame, chunk_rows: int = SHARD_ROWS) -> DataFrame:
     """``(member, id, probability)`` from raw ``(id, features)``, averaged over the networks of a member.
 
+    For a regression network, ``probability`` holds its one prediction. Double precision keeps a row's result from
+    depending on the rows beside it.
     Each task holds one network and about ``chunk_rows`` rows.
     """
     chunks = rows.count() // chunk_rows + 1
@@ -183,17 +189,26 @@ def predict_members(networks: DataFrame, rows: DataFrame, chunk_rows: int = SHAR
 
     def predict(key: tuple, network: pa.Table, table: pa.Table) -> pa.Table:
         settings = json.loads(network["settings"][0].as_py())
+        target = settings.pop("target", None)
         spec = NetSpec(**settings)
-        values, params = network["weights"][0].values.to_numpy(), []
+        values, params = network["weights"][0].values.to_numpy().astype(np.float64), []
         mean, scale, values = np.split(values, [spec.layers[0], 2 * spec.layers[0]])
         for a, b in zip(spec.layers, spec.layers[1:], strict=False):
             weights, bias, values = np.split(values, [a * b, a * b + b])
             params += [weights.reshape(a, b), bias]
-        x = np.nan_to_num((matrix(table["features"], spec.layers[0]) - mean) / scale).astype(np.float32)
-        chances = softmax(forward(params, x, spec)[0].astype(np.float64))
+        x = np.nan_to_num((matrix(table["features"], spec.layers[0]) - mean) / scale)
+        out = forward(params, x, spec)[0]
+        chances = softmax(out) if spec.head == "softmax" else out * target["scale"] + target["shift"]
         return pa.table({"member": pa.array([key[0].as_py()] * len(x), pa.int32()), "id": table["id"].combine_chunks(), "probability": pa.array(list(chances), pa.list_(pa.float64()))})
 
     keyed = ("member", "shard", "chunk")
     found = copies.groupBy(*keyed).cogroup(dealt.groupBy(*keyed)).applyInArrow(predict, "member int, id long, probability array<double>")
     classes = json.loads(networks.select("settings").first().settings)["layers"][-1]
     return found.groupBy("member", "id").agg(F.array(*[F.avg(F.col("probability")[c]) for c in range(classes)]).alias("probability"))
+
+
+def as_member(spark: SparkSession, net: Network, mean: np.ndarray, scale: np.ndarray) -> DataFrame:
+    """A single fitted network with its scaling in the form of ``TrainedMembers.networks``."""
+    settings = asdict(net.spec) | {"target": {"shift": float(net.target_shift), "scale": float(net.target_scale)}}
+    weights = np.concatenate([mean, scale, net.params]).astype(np.float32)
+    return spark.createDataFrame(pa.table({"member": pa.array([0], pa.int32()), "shard": pa.array([0], pa.int32()), "settings": [json.dumps(settings)], "weights": pa.array([weights], pa.list_(pa.float32()))}))

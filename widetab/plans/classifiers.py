@@ -10,8 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widetab.functions.columns import argmax
 from widetab.models import network, registry
 from widetab.models.bayes import GaussianNB
+from widetab.models.members import TrainedMembers, predict_members, train_members
 from widetab.models.prepare import prepare
 from widetab.operators import sampling
 from widetab.operators.metrics import classification_report
@@ -97,23 +99,34 @@ def refit_predict(spark: SparkSession, table_dir: str, rounds: int = 100) -> Dat
     return out
 
 
+def train_dropout_network(spark: SparkSession, table_dir: str, epochs: int = 100, dropout=(0.0, 0.0, 0.0),
+                          learning_rate: float = 1e-4, seed: int = 42, units: int = 1024) -> TrainedMembers:
+    """The class-weighted dropout network (two ReLU layers) with its best dev epoch, as a single member.
+
+    A random tenth of the labelled rows is the dev set. Filling and scaling are fitted on all labelled rows; a feature
+    that none of them has is ignored.
+    """
+    labelled = materialize(ingest.labelled_matrix(spark, table_dir, CLASSIFICATION, "label"), spark, "labelled")
+    fitted = FillAndStandardize.fit(labelled, width=CLASSIFICATION.width)
+    mean, scale = np.zeros(CLASSIFICATION.width), np.full(CLASSIFICATION.width, np.inf)
+    mean[fitted.positions], scale[fitted.positions] = fitted.mean, fitted.scale
+    roles = sampling.tenth_holdout(labelled.select("id"), seed).select(F.lit(0).alias("member"), "id", "role", F.lit(1).alias("copies"))
+    spec = dropout_spec(CLASSIFICATION.width, dropout, learning_rate, units=units)
+    return train_members(labelled, roles, {0: spec}, epochs, "dropout-net", seed, scaling=(mean, scale))
+
+
 def dropout_net_classifier(spark: SparkSession, table_dir: str, epochs: int = 100,
                            dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4, seed: int = 42, units: int = 1024) -> DataFrame:
     """Class-weighted dropout network (two 1024-unit ReLU layers) with the best dev epoch kept.
 
-    A random tenth of labelled rows is the dev set; macro recall over classes 0-2 on dev is
-    logged per epoch, and the earliest best epoch's weights are saved and used.
+    Macro recall over classes 0-2 on dev is logged per epoch, and the earliest best epoch's weights are saved and used.
     """
-    p = prepare(spark, table_dir, CLASSIFICATION)
-    roles = sampling.tenth_holdout(p.train.select("id"), seed)
-    rows = p.train.join(roles, "id")
-    train = materialize(rows.filter(F.col("role") == "train").drop("role"), spark, "dropout-train")
-    dev = materialize(rows.filter(F.col("role") == "dev").drop("role"), spark, "dropout-dev")
-    best, log = train_with_dev(spark, train, dev, p.width, epochs, dropout, learning_rate, units=units)
+    trained = train_dropout_network(spark, table_dir, epochs, dropout, learning_rate, seed, units)
     base = run_dir(spark, "dropout_net_classifier")
-    spark.createDataFrame(log, "epoch int, dev_macro_recall double, train_loss double").write.parquet(f"{base}/epochs")
-    network.save_network(spark, best, f"{base}/best_weights")
-    return best.predict(spark, p.predict).select("id", "y")
+    trained.epochs.withColumnRenamed("score", "dev_macro_recall").write.parquet(f"{base}/epochs")
+    trained.networks.write.parquet(f"{base}/best_weights")
+    chances = predict_members(spark.read.parquet(f"{base}/best_weights"), ingest.prediction_rows(spark, table_dir, CLASSIFICATION))
+    return chances.select("id", argmax(F.col("probability")).alias("y"))
 
 
 def dropout_spec(width: int, dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-4, seed: int = 0,
@@ -124,25 +137,6 @@ def dropout_spec(width: int, dropout=(0.0, 0.0, 0.0), learning_rate: float = 1e-
                            class_weights=registry.CLASS_WEIGHTS, seed=seed)
 
 
-def train_with_dev(spark, train, dev, width, epochs, dropout=(0.0, 0.0, 0.0), learning_rate=1e-4, seed=0, units=1024):
-    """Train the dropout network and keep the earliest epoch with the best dev macro recall."""
-    spec = dropout_spec(width, dropout, learning_rate, seed, units)
-    state = {"best": None, "score": -1.0}
-    log = []
-
-    def on_epoch(epoch, net, loss):
-        pred = net.predict(spark, dev).join(dev.select("id", "label"), "id").withColumnRenamed("y", "pred")
-        r = classification_report(pred).first()
-        score = float(r["macro_recall"]) if r is not None else 0.0
-        log.append((epoch, score, float(loss)))
-        if score > state["score"]:
-            state["best"], state["score"] = net, score
-        return False
-
-    last = network.train_epochs(spark, train, spec, epochs, on_epoch=on_epoch)
-    return (state["best"] or last), log
-
-
 def model_persistence(spark: SparkSession, table_dir: str) -> DataFrame:
     """Save naive Bayes with its fitted scaler, reload both in a fresh session and compare."""
     labelled = materialize(ingest.labelled_matrix(spark, table_dir, CLASSIFICATION, "label"), spark, "labelled")
