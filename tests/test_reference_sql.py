@@ -35,6 +35,8 @@ JOBS = {
     "fold_score_summary": ensembles.fold_score_summary,
     "member_cross_entropy": ensembles.member_cross_entropy,
     "cumulative_dev_score": ensembles.cumulative_dev_score,
+    "member_agreement": ensembles.member_agreement,
+    "label_suspects": ensembles.label_suspects,
     "tag_class": spine.tag_class,
     "spine_class_profile": spine.spine_class_profile,
     "spine_exploration_summary": spine.spine_exploration_summary,

@@ -69,6 +69,26 @@ def vote_and_average(predictions: DataFrame, split: str = "test", k: int = 3) ->
     )
 
 
+def agreement(predictions: DataFrame) -> DataFrame:
+    """Per run and kept member: test ``samples``, the share where it agrees with the vote, and how often all members agree."""
+    classes = member_classes(kept(predictions).filter(F.col("split") == "test"))
+    votes = vote_and_average(predictions).select("run_id", "id", "vote_y", (F.col("votes") == F.col("voters")).cast("double").alias("all_agree"))
+    members = classes.join(votes, ["run_id", "id"]).groupBy("run_id", "member").agg(
+        F.count(F.lit(1)).alias("samples"), F.avg((F.col("y") == F.col("vote_y")).cast("double")).alias("vote_agreement"))
+    return members.join(votes.groupBy("run_id").agg(F.avg("all_agree").alias("unanimous")), "run_id")
+
+
+def label_suspects(predictions: DataFrame, labels: DataFrame, k: int = 3) -> DataFrame:
+    """Per labelled id that kept members held out: how many did, how many contradict the label, and what they favour."""
+    rows = kept(predictions).filter(F.col("split") == "dev").dropDuplicates(["run_id", "member", "id"])
+    rows = rows.select("id", "probability", argmax(F.col("probability")).alias("found")).join(labels.select("id", F.col("y").alias("label")), "id")
+    found = rows.groupBy("id", "label").agg(
+        F.count(F.lit(1)).alias("held_out"), F.count_if(F.col("found") != F.col("label")).alias("contradicted"),
+        F.array(*(F.count_if(F.col("found") == c).cast("double") for c in range(k))).alias("votes"),
+        F.avg(F.get("probability", F.col("label"))).alias("label_probability"))
+    return found.select("id", "label", "held_out", "contradicted", argmax(F.col("votes")).alias("favoured"), "label_probability")
+
+
 def disagreement(combined: DataFrame, k: int = 3) -> DataFrame:
     """Per run: samples, disagreements between vote and average, class counts of each."""
     aggs = [

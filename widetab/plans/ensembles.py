@@ -46,6 +46,16 @@ def vote_average_disagreement(spark: SparkSession, table_dir: str) -> DataFrame:
     return ens.disagreement(ens.vote_and_average(_predictions(spark, table_dir)))
 
 
+def member_agreement(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per run, how often all members predict the same class, and how often each agrees with the run's vote."""
+    return ens.agreement(_predictions(spark, table_dir))
+
+
+def label_suspects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How often networks that never trained on a labelled sample contradict its label, to find labels worth checking."""
+    return ens.label_suspects(_predictions(spark, table_dir), _valid_labels(spark, table_dir))
+
+
 def _members_of(spark, table_dir, run_id):
     row = read_table(spark, table_dir, "ensemble_runs").filter(F.col("run_id") == run_id).select("members").first()
     if row is None:
