@@ -46,7 +46,7 @@ def test_driver_and_executor_split_search_grow_the_same_trees(spark):
     data = trees.HistogramData(spark, frame(spark, X, y, label_type="int"), n_bins=16)
     grown = []
     for spec in (trees.GrowSpec(max_depth=4, handle_missing=True),
-                 trees.GrowSpec(max_depth=4, random_thresholds=True, max_features=17)):
+                 trees.GrowSpec(max_depth=4, min_samples_leaf=5)):
         pair = []
         for cells in (10**12, 0):   # everything searched on the driver, then everything on the executors
             g = trees.LevelGrower(data, trees.Objective("gini", k=3), spec, classes=3, seed=5, collect_cells=cells)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widetab.functions.columns import argmax
-from widetab.models import kernels, neighbors, network, trees
+from widetab.models import extra_trees, kernels, neighbors, network, trees
 from widetab.models.bayes import GaussianNB
 
 CLASS_WEIGHTS = {0: 6.0, 1: 1.0, 2: 6.0}
@@ -88,10 +88,8 @@ def fit_huber_boost_regressor(spark, train, width, rounds: int = 100):
 
 def fit_extra_trees_regressor(spark, train, width, n_trees: int = 10):
     """Ten randomised-threshold trees on all rows, nodes under 4 rows not split."""
-    data = trees.HistogramData(spark, train, n_bins=32)
-    spec = trees.GrowSpec(max_depth=30, min_samples_split=4, random_thresholds=True)
-    model = trees.fit_forest(spark, data, n_trees, spec, classes=0, seed=8)
-    return Fitted("extra_trees", _tree_predict(model, "regression"), model)
+    model = extra_trees.fit(train, width, n_trees, least_rows=4, seed=8)
+    return Fitted("extra_trees", lambda s, rows: model.predict(rows), model)
 
 
 def fit_adaboost_regressor(spark, train, width, rounds: int = 100):
@@ -200,10 +198,9 @@ def fit_newton_boost_classifier(spark, train, width, rounds: int = 100, classes:
 
 
 def fit_extra_trees_classifier(spark, train, width, n_trees: int = 10):
-    data = trees.HistogramData(spark, train, n_bins=32)
-    spec = trees.GrowSpec(max_depth=30, random_thresholds=True, max_features=max(1, int(math.sqrt(width))))
-    model = trees.fit_forest(spark, data, n_trees, spec, classes=3, seed=7)
-    return Fitted("extra_trees", _tree_predict(model, "class"), model)
+    """Ten randomised-threshold trees on all rows, grown until pure; √width features tried per node."""
+    model = extra_trees.fit(train, width, n_trees, classes=3, max_features=max(1, int(math.sqrt(width))), seed=7)
+    return Fitted("extra_trees", lambda s, rows: model.predict(rows, classes=True), model)
 
 
 def fit_label_propagation(spark, train, width, gamma: float = 20.0):

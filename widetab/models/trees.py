@@ -1,4 +1,4 @@
-"""Histogram trees grown level by level on Spark: boosting, extremely randomised trees, AdaBoost.
+"""Histogram trees grown level by level on Spark: forests, boosting, AdaBoost.
 
 Design (one Spark job per tree level, however many trees grow together):
 
@@ -278,8 +278,6 @@ class GrowSpec:
     min_samples_split: int = 2
     min_samples_leaf: int = 1
     min_gain: float = 1e-12
-    random_thresholds: bool = False   # extremely randomised trees
-    max_features: int | None = None   # features tried per node (random subset), None for all
     bootstrap: bool = False           # Poisson(1) row weights per tree
     handle_missing: bool = False      # learn a default branch for missing values
 
@@ -470,24 +468,11 @@ class LevelGrower:
             cum = np.cumsum(H[:, :nb, :], axis=1)           # left side for threshold b
             miss = H[:, nb, :]                               # (features in block, C)
             tot = cum[:, -1, :] + miss
-            allowed = np.ones(nf, dtype=bool)
-            if spec.max_features is not None and spec.max_features < width:
-                everyone = np.arange(width)
-                u = uniform01(np.full(width, seed + 7), np.full(width, t), np.full(width, a), everyone)
-                chosen = np.zeros(width, dtype=bool)
-                chosen[np.argsort(u, kind="stable")[: spec.max_features]] = True
-                allowed &= chosen[start:start + nf]
-            feats = np.flatnonzero((hi > lo) & allowed)
+            feats = np.flatnonzero(hi > lo)
             if len(feats) == 0:
                 return out
             cand = np.zeros((nf, nb), dtype=bool)
-            if spec.random_thresholds:
-                g_feats = feats + start
-                u = uniform01(np.full(len(feats), seed), np.full(len(feats), t), np.full(len(feats), a), g_feats)
-                pick = lo[feats] + np.floor(u * (hi[feats] - lo[feats])).astype(np.int64)
-                cand[feats, pick] = True
-            else:
-                cand[feats] = True
+            cand[feats] = True
             parent = score(total[None, :k], total[k])
             best = (0.0, None)
             for mleft in ([False, True] if spec.handle_missing else [False]):

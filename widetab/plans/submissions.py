@@ -5,14 +5,13 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widetab.functions.columns import argmax, round_half_even
-from widetab.models import network, registry, search
+from widetab.models import network, registry, search, stack
 from widetab.models.members import TrainedMembers, predict_members, train_members
-from widetab.models.prepare import split_prepared
+from widetab.models.prepare import prepare, split_prepared
 from widetab.operators import ensembles as ens
 from widetab.operators import sampling, selection
 from widetab.operators.metrics import balanced_accuracy, r2_score
@@ -51,48 +50,46 @@ def _set_aside(train: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
 def regression_stack_submission(spark: SparkSession, table_dir: str, seed: int = SEED,
                                 models: tuple = STACK_REGRESSORS) -> DataFrame:
-    """Base regressors, a ridge meta-regressor on their predictions for rows they were not fitted
-    on, and whole-number predictions for every row to predict. Scores come from a tenth of the
-    labelled rows that neither the members nor the meta-regressor has seen."""
+    """A stack of regressors fitted on nine tenths of the labelled rows, and its whole-number predictions for every row
+    to predict. Gaps are filled with the means of all labelled rows. The R² of the members, of the stack and of the train
+    rows' mean come from the tenth that no model has seen."""
     base = run_dir(spark, "regression_stack_submission")
     write_table(ingest.validated_labels(spark, table_dir, REGRESSION).filter(F.col("reason").isNotNull()),
                 f"{base}/quarantine")
-    ids = ingest.clean_labels(spark, table_dir, REGRESSION).select("id")
-    roles = sampling.tenth_holdout(ids, seed)
-    train, dev, scaler = split_prepared(spark, table_dir, REGRESSION, roles, label_type="double")
-    width = len(scaler.positions)
-    to_predict = _with_predict_rows(spark, table_dir, REGRESSION, scaler)
-    dev_preds, blend_preds, test_preds, scores = {}, {}, {}, []
-    base_rows, blend = _set_aside(train, seed)
-    truth = dev.select("id", F.col("label").alias("truth"))
-    for name in models:
-        m = registry.REGRESSORS[name](spark, base_rows, width)
-        blend_preds[name] = materialize(m.predict(spark, blend), spark, f"stack-blend-{name}")
-        dev_preds[name] = materialize(m.predict(spark, dev), spark, f"stack-dev-{name}")
-        test_preds[name] = materialize(m.predict(spark, to_predict), spark, f"stack-test-{name}")
-        r = r2_score(dev_preds[name].join(truth, "id"), y="truth", pred="y").first()
-        scores.append((name, float(r["r2"]) if r and r["r2"] is not None else None))
-    cols = [f"m_{n}" for n in models]
-
-    def side_by_side(preds, labelled):
-        rows = _member_matrix(preds).join(labelled.select("id", F.col("label").alias("truth")), "id")
-        return rows.withColumn("fv", array_to_vector(F.array(*cols)))
-
-    meta = LinearRegression(featuresCol="fv", labelCol="truth", regParam=0.1).fit(side_by_side(blend_preds, blend))
-    stacked_dev = meta.transform(side_by_side(dev_preds, dev)).select("id", "truth", F.col("prediction").alias("y"))
-    r = r2_score(stacked_dev, y="truth", pred="y").first()
-    train_mean = float(train.agg(F.avg("label")).first()[0])
-    mean_r2 = r2_score(dev.withColumn("p", F.lit(train_mean)), y="label", pred="p").first()
-    scores += [("stack", float(r["r2"]) if r and r["r2"] is not None else None),
-               ("mean", float(mean_r2["r2"]) if mean_r2 else None)]
-    write_table(spark.createDataFrame(scores, "model string, dev_r2 double"), f"{base}/dev_scores")
-    test_in = _member_matrix(test_preds).withColumn("fv", array_to_vector(F.array(*cols)))
-    out = meta.transform(test_in).select("id", round_half_even(F.col("prediction")).alias("y"))
+    prepared = prepare(spark, table_dir, REGRESSION, label_type="double")
+    roles = sampling.tenth_holdout(prepared.train.select("id"), seed)
+    rows = materialize(prepared.train.join(roles, "id"), spark, "stack-rows")
+    train, dev = rows.filter("role = 'train'").drop("role"), rows.filter("role <> 'train'").drop("role")
+    fitted = stack.fit_stack(spark, train, prepared.width, models, seed)
+    scored = fitted.predict(spark, dev).join(dev.select("id", "label"), "id").crossJoin(F.broadcast(train.agg(F.avg("label").alias("mean"))))
+    columns = {name: f"m_{name}" for name in models} | {"stack": "y", "mean": "mean"}
+    write_table(_r2_by_model(scored, columns), f"{base}/dev_scores")
+    out = fitted.predict(spark, prepared.predict).select("id", round_half_even(F.col("y")).alias("y"))
     out = materialize(out, spark, "stack-predictions")
     write_csv(out, f"{base}/submission.csv")
     return out
 
 
+def _r2_by_model(scored: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``model, dev_r2`` from predictions side by side; ``columns`` names each model's."""
+    each = scored.select("label", F.explode(F.array(*(F.struct(F.lit(m).alias("model"), F.col(c).alias("pred")) for m, c in columns.items()))).alias("p"))
+    return r2_score(each.select("label", "p.*"), keys=("model",), y="label").select("model", F.col("r2").alias("dev_r2"))
+
+
+def stack_versus_members_r2(spark: SparkSession, table_dir: str, seed: int = SEED, models: tuple = STACK_REGRESSORS) -> DataFrame:
+    """R² of each member of the regression stack and of the stack itself on the same held-out tenth, to see whether stacking pays.
+
+    No statistic, member or meta-regressor has seen a held-out row. Without held-out rows both scores are NULL.
+    """
+    ids = ingest.clean_labels(spark, table_dir, REGRESSION).select("id")
+    train, dev, scaler = split_prepared(spark, table_dir, REGRESSION, sampling.tenth_holdout(ids, seed), label_type="double")
+    fitted = stack.fit_stack(spark, train, len(scaler.positions), models, seed)
+    scored = materialize(fitted.predict(spark, dev).join(dev.select("id", "label"), "id"), spark, "stack-scored")
+    r2 = {r["model"]: r["dev_r2"] for r in _r2_by_model(scored, {name: f"m_{name}" for name in models} | {"stack": "y"}).collect()}
+    rows = [(name, train.count(), dev.count(), r2.get(name), r2.get("stack")) for name in models]
+    return spark.createDataFrame(rows, "member string, train_rows bigint, dev_rows bigint, member_r2 double, stack_r2 double")
+
+
 def regression_selection_search_submission(spark: SparkSession, table_dir: str, threshold: float = 0.2,
                                            seed: int = SEED, total_s: float = 360.0,
                                            per_candidate_s: float = 30.0) -> DataFrame:
