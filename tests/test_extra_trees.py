@@ -33,7 +33,7 @@ def test_thresholds_are_uniform_in_value(spark):
     assert is_uniform((np.array(cuts) - one.min()) / np.ptp(one))
 
 
-@pytest.mark.parametrize("local_rows", [4096, 250])
+@pytest.mark.parametrize("local_rows", [4096, 299])
 def test_pure_trees_repeat_their_rows(spark, local_rows):
     draw = np.random.default_rng(3)
     x = draw.normal(size=(300, 6))
@@ -42,7 +42,7 @@ def test_pure_trees_repeat_their_rows(spark, local_rows):
     label = draw.integers(0, 3, 300)
     rows = rows_of(spark, x, label)
     model = extra_trees.fit(rows, 6, trees=2, classes=3, max_features=2, seed=4, local_rows=local_rows)
-    assert bool(model.splits) == (local_rows == 250)
+    assert bool(model.splits) == (local_rows == 299)
     found = {r["id"]: r["y"] for r in model.predict(rows, classes=True).collect()}
     assert [found[i] for i in range(300)] == label.tolist()
     again = extra_trees.fit(rows.repartition(5), 6, trees=2, classes=3, max_features=2, seed=4, local_rows=local_rows)
@@ -50,7 +50,7 @@ def test_pure_trees_repeat_their_rows(spark, local_rows):
     assert sorted(model.predict(other, True).collect()) == sorted(again.predict(other, True).collect())
 
 
-@pytest.mark.parametrize("local_rows", [4096, 500])
+@pytest.mark.parametrize("local_rows", [4096, 599])
 def test_regression_learns_a_planted_target(spark, local_rows):
     x = np.random.default_rng(6).normal(size=(900, 5))
     y = 3 * x[:, 0] + np.where(x[:, 1] > 0, 4.0, 0.0)
