@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from widetab.functions.columns import argmax, canonical_class, class_group, round_half_even
 from widetab.operators import ensembles as ens
-from widetab.operators import sampling
+from widetab.operators import sampling, signals
 from widetab.operators.metrics import balanced_accuracy, classification_report, micro_f1, r2_score
 from widetab.operators.stats import (
     FillAndStandardize,
@@ -171,7 +172,6 @@ def test_best_epoch_earliest_maximum_and_floor(spark):
 
 
 def test_heartbeat_features_need_no_shuffle(spark, data_dir):
-    from widetab.operators import signals
     from widetab.plans import matrices, rhythm
 
     folder = f"{data_dir}/sf0.01"
@@ -185,3 +185,10 @@ def test_heartbeat_features_need_no_shuffle(spark, data_dir):
     assert all(len(found[i]) == 362 and np.allclose(found[i], want[i]) for i in want)
     rest = table.filter("not has_rate").collect()
     assert len(rest) + len(found) == table.count() and all(r.features == [None] * 362 for r in rest)
+
+
+def test_recordings_are_filtered_a_few_at_a_time():
+    batch = pd.DataFrame({"id": range(1000), "signal": [np.arange(3.0)] * 1000})
+    parts = list(signals._portions(iter([batch, batch.iloc[:0], batch.iloc[:1]])))
+    assert max(map(len, parts)) <= 64
+    assert pd.concat(parts)["id"].tolist() == [*range(1000), 0]

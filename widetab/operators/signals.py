@@ -2,7 +2,7 @@
 
 Per recording, a zero-phase FIR band-pass (3–45 Hz) and a QRS detector run in NumPy inside
 ``mapInPandas`` (a recording is one row, at most 60 s × 300 Hz, so every task's memory is
-bounded by its batch). The table of features is computed in the same pass. Its parts are also there
+bounded by its batch; results leave it a few recordings at a time). The table of features is computed in the same pass. Its parts are also there
 as plain Spark jobs on the detected beats: templates are array slices around each peak, exploded to
 one row per (recording, beat, offset); heart rates come from a ``lag`` window per recording;
 statistics are grouped aggregates. Windows and groups are keyed by recording, so none grows with
@@ -16,6 +16,8 @@ accepted peak is then moved to the largest band-passed sample within 50 ms.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,7 @@ RATE = 300
 BEFORE = 0.2       # template seconds before the peak
 AFTER = 0.4        # template seconds after the peak
 MIN_BPM, MAX_BPM = 40.0, 200.0
+RECORDINGS = 32    # filtered at a time
 
 
 def fir_bandpass(rate: float = RATE, low: float = 3.0, high: float = 45.0, order: float = 0.3) -> np.ndarray:
@@ -88,12 +91,19 @@ def detect_peaks(filtered: np.ndarray, rate: float = RATE) -> np.ndarray:
     return np.asarray(out, dtype=np.int64)
 
 
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, a few recordings at a time, so that a task never holds the results of a whole batch."""
+    for pdf in batches:
+        for start in range(0, len(pdf), RECORDINGS):
+            yield pdf.iloc[start:start + RECORDINGS]
+
+
 def filter_and_detect(signals: DataFrame, rate: float = RATE) -> DataFrame:
     """``(id, filtered array<double>, peaks array<int>)`` from ``(id, signal)`` compacted signals."""
     h = fir_bandpass(rate)
 
     def run(it):
-        for pdf in it:
+        for pdf in _portions(it):
             filt, peaks = [], []
             for s in pdf["signal"].values:
                 x = np.asarray(s, dtype=np.float64) if s is not None else np.zeros(0)
@@ -196,7 +206,7 @@ def feature_table(signals: DataFrame, rate: float = RATE) -> DataFrame:
     h, width = fir_bandpass(rate), 2 + 2 * sum(template_bounds(rate))
 
     def run(it):
-        for pdf in it:
+        for pdf in _portions(it):
             found = []
             for s in pdf["signal"].values:
                 x = np.asarray(s, dtype=np.float64) if s is not None else np.zeros(0)
