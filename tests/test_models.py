@@ -60,6 +60,14 @@ def test_driver_and_executor_split_search_grow_the_same_trees(spark):
             assert np.allclose(a.values(3), b.values(3))
 
 
+def test_driver_gets_splits_not_histograms(spark, monkeypatch):
+    # 300 features × 17 bins are too many cells to search on the driver
+    data = trees.HistogramData(spark, frame(spark, np.random.default_rng(4).normal(size=(60, 300)), np.arange(60) % 2, label_type="int"), n_bins=16)
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.toArrow", lambda df: pytest.fail("histograms went to the driver"))
+    grower = trees.LevelGrower(data, trees.Objective("softmax"), trees.GrowSpec(max_depth=2), classes=4)
+    assert all(len(t.feature) > 1 for t in grower.grow(2, margin_fn=lambda B, pdf: np.zeros((len(B), 4))))
+
+
 def test_boosting_fits_a_step(spark):
     rng = np.random.default_rng(1)
     X = rng.normal(size=(80, 2))
