@@ -146,26 +146,33 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, weights: np.ndarray)
     return narrow.mapInArrow(sign, "id long, content long, total double, bands array<long>")
 
 
-def similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
-    """The ``pairs`` (a, b) whose texts have a weighted Jaccard similarity of ``least`` or more."""
+def compared(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """The ``pairs`` (a, b), the ``distance`` of their texts (1 less their weighted Jaccard similarity) and whether they
+    are ``linked`` by a similarity of ``least`` or more."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (left, cut), (right, other) = utf8(batch.column(2)), utf8(batch.column(3))
-            keep = []
+            distance, linked = [np.zeros(0)], [np.zeros(0, bool)]
             for i, j in slices(cut + other, 2 * BUFFER_BYTES):
                 x, wx = weighted_shingles(left[cut[i] : cut[j]], cut[i : j + 1] - cut[i], weights)
                 y, wy = weighted_shingles(right[other[i] : other[j]], other[i : j + 1] - other[i], weights)
                 _, p, q = np.intersect1d(x, y, assume_unique=True, return_indices=True)
                 total = [np.bincount((k >> np.uint64(44)).astype(np.int64), w, j - i) for k, w in ((x, wx), (y, wy), (x[p], np.minimum(wx[p], wy[q])))]
-                keep.append(total[2] >= least * (total[0] + total[1] - total[2]) - 1e-6)
-            if keep:
-                mask = pa.array(np.concatenate(keep))
-                yield pa.RecordBatch.from_arrays([batch.column(0).filter(mask), batch.column(1).filter(mask)], ["a", "b"])
+                union = total[0] + total[1] - total[2]
+                distance.append(1 - total[2] / np.maximum(union, 1e-9))
+                linked.append(total[2] >= least * union - 1e-6)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate(distance)), pa.array(np.concatenate(linked))],
+                                             ["a", "b", "distance", "linked"])
 
     first, second = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
     both = pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(compare, "a long, b long")
+    return both.mapInArrow(compare, "a long, b long, distance double, linked boolean")
+
+
+def similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose texts have a weighted Jaccard similarity of ``least`` or more."""
+    return compared(pairs, texts, weights, least).filter("linked").select("a", "b")
 
 
 def lone_weights(texts: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -190,42 +197,30 @@ def _can_match(total: str, common: str, other_total: str, other_common: str, lea
     return (F.least(total, other_total) >= least * F.greatest(total, other_total) - 1e-6) & (F.least(common, other_common) >= overlap - 1e-6)
 
 
-def lone_weights(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``id`` and ``lone``, the total weight of the shingles that no other of the ``texts`` has, where there are any."""
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8(batch.column(1))
-            for a, b in slices(offsets, BUFFER_BYTES):
-                keys, weight = weighted_shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], weights)
-                ids = batch.column(0).take(pa.array(a + (keys >> np.uint64(44)).astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array((keys & np.uint64((1 << 44) - 1)).view(np.int64)), pa.array(weight)], ["id", "shingle", "weight"])
-
-    each = texts.select("id", "text").mapInArrow(shingles, "id long, shingle long, weight float").groupBy("shingle")
-    once = each.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.min("weight").alias("weight")).filter("n = 1")
-    return once.groupBy("id").agg(F.sum("weight").alias("lone"))
-
-
-def _alike(total: Column, other: Column, least: float) -> Column:
-    """Whether two total weights allow a similarity of ``least``."""
-    return F.least(total, other) >= least * F.greatest(total, other) - 1e-6
-
-
 def _across_groups(members: DataFrame, least: float) -> DataFrame:
     """Distinct pairs (a < b) of ``members`` that share a bucket but no group and can be as similar as ``least``.
 
-    Each member of a smaller group meets the members of the larger groups in its bucket, if the group's totals allow a
-    match at all; members of one group never meet.
+    Each member of a smaller group meets the members of the larger groups in its bucket, if the group's totals and
+    distances allow a match at all; members of one group never meet. ``distance`` is that to the bucket's centre, NULL
+    if unknown. Distances obey the triangle inequality, so two texts are at least as far apart as their distances to the
+    centre differ. A pair that shares several of its ``buckets`` meets in the first one only.
     """
-    groups = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"), F.max("common").alias("common"), F.min("total").alias("low"), F.max("total").alias("high"))
-    x = members.join(groups.select("bucket", "group", "n"), ["bucket", "group"]).select("bucket", *(F.col(c).alias(f"{c}_x") for c in ("id", "total", "common", "group", "n")))
+    reach = 1 - least + 1e-5
+    groups = members.groupBy("bucket", "group").agg(
+        F.count(F.lit(1)).alias("n"), F.max("common").alias("common"), F.min("total").alias("low"), F.max("total").alias("high"),
+        F.min(F.coalesce("distance", F.lit(0.0))).alias("near"), F.max(F.coalesce("distance", F.lit(1.0))).alias("far"))
+    own = ("id", "total", "common", "group", "n", "distance", "buckets")
+    x = members.join(groups.select("bucket", "group", "n"), ["bucket", "group"]).select("bucket", *(F.col(c).alias(f"{c}_x") for c in own))
     larger = F.struct("n_x", "group_x") < F.struct("n", "group")
     nearest = F.least(F.greatest("total_x", "low"), "high")  # the total in the group's range that is closest to that of x
     possible = ((F.least("total_x", nearest) >= least * F.greatest("total_x", nearest) - 1e-6)
-                & (F.least("common_x", "common") >= least / (1 + least) * (F.col("total_x") + F.col("low")) - 1e-6))
-    facing = x.join(groups, "bucket").filter(larger & possible).select("bucket", "group", "id_x", "total_x", "common_x")
-    pairs = facing.join(members, ["bucket", "group"]).filter(_can_match("total_x", "common_x", "total", "common", least))
-    return pairs.select(F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b")).distinct()
+                & (F.least("common_x", "common") >= least / (1 + least) * (F.col("total_x") + F.col("low")) - 1e-6)
+                & F.coalesce(F.col("distance_x").between(F.col("near") - reach, F.col("far") + reach), F.lit(True)))
+    facing = x.join(groups, "bucket").filter(larger & possible).select("bucket", "group", "id_x", "total_x", "common_x", "distance_x", "buckets_x")
+    close = F.coalesce(F.abs(F.col("distance_x") - F.col("distance")) <= reach, F.lit(True))
+    first = F.array_min(F.array_intersect("buckets_x", "buckets")) == F.col("bucket")
+    met = facing.join(members, ["bucket", "group"]).filter(_can_match("total_x", "common_x", "total", "common", least) & close & first)
+    return met.select(F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b"))
 
 
 def near_groups(docs: DataFrame, id_col: str, text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -262,13 +257,17 @@ def _near_groups(docs: DataFrame, id_col: str, text_col: str, least: float) -> D
     centres = members.groupBy("bucket").agg(F.max(F.struct(F.col("common") / F.col("total"), "id", "total", "common")).alias("centre"))
     facing = members.join(centres, "bucket").filter((F.col("id") != F.col("centre.id")) & _can_match("total", "common", "centre.total", "centre.common", least))
     tested = materialize(facing.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct(), spark, "near-dedup")
-    links = materialize(similar(tested, texts, weights, least), spark, "near-dedup")
-    groups = components(links)
+    distances = materialize(compared(tested, texts, weights, least), spark, "near-dedup")
+    groups = components(distances.filter("linked").select("a", "b"))
 
     placed = members.join(groups, F.col("id") == F.col("node"), "left").select("bucket", "id", "total", "common", F.coalesce("component", "id").alias("group"))
     open_buckets = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("n")).filter("low < high and n > 2")
-    rest = materialize(placed.join(open_buckets.select("bucket"), "bucket", "left_semi"), spark, "near-dedup")
-    more = _across_groups(rest, least).join(tested, ["a", "b"], "left_anti")
+    open_centres = centres.join(open_buckets, "bucket", "left_semi").select("bucket", F.col("centre.id").alias("centre"))
+    ends = placed.join(open_centres, "bucket").withColumns({"a": F.least("id", "centre"), "b": F.greatest("id", "centre")})
+    known = F.when(F.col("id") == F.col("centre"), 0.0).otherwise(F.col("distance"))
+    rest = materialize(ends.join(distances.drop("linked"), ["a", "b"], "left").select("bucket", "id", "total", "common", "group", known.alias("distance")), spark, "near-dedup")
+    everywhere = rest.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
+    more = _across_groups(rest.join(everywhere, "id"), least).join(tested, ["a", "b"], "left_anti")
     late = materialize(similar(more, texts, weights, least), spark, "near-dedup")
     between = late.select(*(F.col(c).alias(f"{c}_") for c in ("a", "b")))
     for end in ("a", "b"):
