@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from widetab.models.members import best_epoch, gradients, predict_members, train_members
-from widetab.models.network import NetSpec, init_params, output_grad
+from widetab.models.members import best_epoch, gradients, predict_members, train_apart, train_members
+from widetab.models.network import NetSpec, init_params, output_grad, train_epochs
 from widetab.plans import submissions
 
 
@@ -75,6 +75,26 @@ def test_members_learn_and_predict_from_raw_features(spark, labelled, shard_rows
         assert len(held) == 320 and all(np.allclose(held[m, i], p, atol=1e-5) for m, i, p in zip(chances.member, chances.id, chances.probability, strict=True) if (m, i) in held)
 
 
+@pytest.mark.parametrize("shard_rows", [5000, 150])
+def test_networks_train_apart(spark, shard_rows):
+    draw = np.random.default_rng(5)
+    label = draw.integers(0, 3, 400)
+    x = draw.normal(size=(400, 6)) + 3 * np.eye(6)[label]
+    rows = spark.createDataFrame([(i, int(c), v.tolist()) for i, (c, v) in enumerate(zip(label, x, strict=True))], "id long, label int, features array<double>")
+    networks = train_apart(rows, spec(class_weights=None), 20, 1e-7, "test-apart", shard_rows=shard_rows)
+    assert networks.count() == 400 // shard_rows + 1
+    found = {r.id: r.probability for r in predict_members(networks, rows).collect()}
+    assert np.mean([np.argmax(found[i]) == label[i] for i in range(400)]) > 0.9
+    if shard_rows == 5000:
+        losses = []
+
+        def stop(epoch, net, loss):
+            losses.append(loss)
+            return len(losses) > 1 and losses[-2] - loss < 1e-7
+        whole = train_epochs(spark, rows, spec(class_weights=None), 20, on_epoch=stop)
+        assert np.allclose(whole.outputs(x), [found[i] for i in range(400)], atol=1e-4)
+
+
 def test_folds_and_grid_use_every_member(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     rows = submissions.repeated_cv_ensemble_submission(spark, folder, iterations=2, epochs=2, units=8)
