@@ -238,3 +238,19 @@ def test_planted_peaks_are_found(spark):
     assert all(abs(a - b) <= 3 for a, b in zip(found, planted))
     rates = signals.heart_rate(signals.filter_and_detect(df)).agg(F.avg("bpm")).first()[0]
     assert rates == pytest.approx(60.0 * rate / 240, rel=0.02)
+
+
+def test_driver_gets_one_record_for_each_block_of_features(spark, monkeypatch):
+    # 300 features are three blocks; with 17 bins they have too many cells to search on the driver
+    data = trees.HistogramData(spark, frame(spark, np.random.default_rng(4).normal(size=(60, 300)), np.arange(60) % 2), n_bins=16)
+    received, collect = [], type(data.blocks).collect
+
+    def counted(rdd):
+        received.append(collect(rdd))
+        return received[-1]
+
+    monkeypatch.setattr("pyspark.rdd.RDD.collect", counted)
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.collect", lambda df: pytest.fail("a level was planned as a query"))
+    trees.LevelGrower(data, trees.Objective("variance"), trees.GrowSpec(max_depth=2), classes=0).grow(1)
+    assert [len(records) for records in received] == [3, 6]
+    assert all(np.ndim(value) == 0 for records in received for record in records for value in record.values())

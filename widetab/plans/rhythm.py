@@ -3,10 +3,13 @@ boosted-tree evaluation and the final submission."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widetab.models import registry, trees
+from widetab.models.together import together
 from widetab.operators import sampling, signals
 from widetab.operators.metrics import micro_f1
 from widetab.sources import ingest
@@ -110,13 +113,15 @@ def oversampled_holdout_on(spark, usable: DataFrame, rounds: int, seed: int = SE
 def cross_val_on(spark, usable: DataFrame, rounds: int, k: int = 3) -> DataFrame:
     folds = sampling.stratified_kfold(usable.select("id", "label"), k)
     rows = materialize(usable.join(folds.select("id", "fold"), "id"), spark, "ecg-folds")
-    out = []
-    for f in range(k):
+
+    def scored(f: int) -> tuple:
         train = rows.filter(F.col("fold") != f).drop("fold")
         test = rows.filter(F.col("fold") == f).drop("fold")
         model = _fit(spark, train, rounds)
         r = micro_f1(_score(spark, model, test), label="label", pred="pred").first()
-        out.append((f, int(r["rows"]) if r else 0, float(r["micro_f1"]) if r else None))
+        return f, int(r["rows"]) if r else 0, float(r["micro_f1"]) if r else None
+
+    out = list(together(spark, {f: partial(scored, f) for f in range(k)}).values())
     return spark.createDataFrame(out, "fold int, rows bigint, micro_f1 double")
 
 
@@ -143,9 +148,11 @@ def ecg_rhythm_submission(spark: SparkSession, table_dir: str, rounds: int = 100
     write_table(feats, f"{base}/features")
     write_table(feats.filter(~F.col("has_rate")).select("id"), f"{base}/without_rate")
     usable = materialize(usable_labelled(spark, table_dir, feats), spark, "ecg-usable")
-    write_table(oversampled_holdout_on(spark, usable, rounds), f"{base}/holdout_score")
-    write_table(cross_val_on(spark, usable, rounds), f"{base}/fold_scores")
-    model = _fit(spark, usable, rounds)
+    done = together(spark, {"holdout": partial(oversampled_holdout_on, spark, usable, rounds), "folds": partial(cross_val_on, spark, usable, rounds),
+                     "model": partial(_fit, spark, usable, rounds)})
+    write_table(done["holdout"], f"{base}/holdout_score")
+    write_table(done["folds"], f"{base}/fold_scores")
+    model = done["model"]
     write_table(micro_f1(_score(spark, model, usable), label="label", pred="pred"), f"{base}/training_score")
     to_predict = feats.join(ingest.labelled_ids_any(spark, table_dir, RHYTHM), "id", "left_anti")
     pred = materialize(model.predict(spark, to_predict.select("id", "features")), spark, "ecg-predictions")
