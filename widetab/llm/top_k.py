op10_top_k_search: rank only pairs that reach a query's threshold

Symptom: The search took 2,051 CPU seconds per GB of vectors, nearly all of it in one Python stage.
Evidence: Vectors of similar length that spread in all directions pass the bound in 96 of 100 pairs; each was then multiplied on its own and sorted by score.
Fix: Where the bound leaves more than one pair in a hundred, one matrix product completes the scores of the chunk, and only pairs that reach the query's k-th score so far are multiplied in integers and sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 287 -> 134 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 65 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 10530 -> 643 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 499 -> 21 s, peak JVM execution memory of a task 244 -> 244 MB; with hot keys, at 0.6 GB of input CPU 158 -> 156 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 54 -> 6 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -16,6 +16,8 @@ HEAD = 4096
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 65_536
 CHUNK = 4096
+#: If more of the pairs than this are within their bound, one matrix product costs less than multiplying them one by one.
+DENSE = 0.01
 
 
 def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 256) -> DataFrame:
@@ -45,7 +47,8 @@ def _best(queries, query_ids, least, candidates, candidate_ids, lengths, axes, k
 
     Candidates come by descending length. For each chunk, the leading rotated components give part of the product and
     the lengths of what remains bound the rest (Cauchy-Schwarz); only pairs that can still reach the query's ``k``-th
-    score so far are multiplied in full, in integers.
+    score so far are multiplied in full, in integers. If the bound leaves many pairs, the other components are added for
+    the whole chunk first, which leaves little more than the pairs that do reach it.
     """
     lead = max(1, axes.shape[1] // 4)
     rotated = queries @ axes
@@ -60,9 +63,20 @@ def _best(queries, query_ids, least, candidates, candidate_ids, lengths, axes, k
         if not len(live):
             break
         turned = part @ axes
-        bound = rotated[live, :lead] @ turned[:, :lead].T + np.outer(rest[live], np.sqrt((turned[:, lead:] ** 2).sum(1)))
-        bound += 1e-9 * size[live, None] * lengths[at] + 1e-3
-        q, c = np.nonzero((bound >= least[live, None]) & (ids != query_ids[live, None]))
+        slack = 1e-9 * size[live, None] * lengths[at] + 1e-3
+        product = rotated[live, :lead] @ turned[:, :lead].T
+        bound = np.outer(rest[live], np.sqrt((turned[:, lead:] ** 2).sum(1)))
+        bound += product
+        near = (bound + slack >= least[live, None]) & (ids != query_ids[live, None])
+        if np.count_nonzero(near) > DENSE * near.size:
+            product += np.matmul(rotated[live, lead:], turned[:, lead:].T, out=bound)
+            product[~near] = -np.inf
+            reached = least[live]
+            if len(ids) > k:  # the chunk's own k-th product is a threshold too
+                reached = np.maximum(reached, np.partition(product, -k, axis=1)[:, -k] - slack[:, 0])
+            reached[size[live] * lengths[at] >= 2.0**63] = -np.inf  # such scores wrap around, and say nothing about the product
+            near &= product + slack >= reached[:, None]
+        q, c = np.divmod(np.flatnonzero(near), len(ids))
         if not len(q):
             continue
         scores = np.concatenate([np.einsum("ij,ij->i", queries[live[q[i : i + 65_536]]], part[c[i : i + 65_536]]) for i in range(0, len(q), 65_536)])
