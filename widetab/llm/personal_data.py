op5_personal_data: search only texts that can hold a kind of data

Symptom: The search took 396 CPU seconds per GB of documents, all of it in one stage without joins or shuffles.
Evidence: Timed alone, each pattern was slow on texts that hold no match: every text was read six times, and at nearly every character the patterns looked backwards first.
Fix: A kind's pattern runs only on texts with its sign (such as @ or +), numbers only on texts with a digit, and patterns for numbers look backwards only after a digit or capital letters.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 387 -> 183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2741 -> 491 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 74 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 208 -> 159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ IBAN_REST = {
 def _iban_pattern() -> str:
     """Numbers with single spaces in them end where their country's do, as a word may follow; unbroken ones need no known country."""
     known = "|".join(rf"(?:{'|'.join(of.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n}}}" for n, of in IBAN_REST.items())
-    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{11,30}})(?![A-Za-z0-9])"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{known}|[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{11,30}})(?![A-Za-z0-9])"
 
 
 def _iban(match: Column) -> Column:
@@ -60,7 +61,11 @@ def _iban(match: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """``score`` is what a confirmed span starts with; one of ``words`` (a pattern) nearby adds ``raised``."""
+    """``score`` is what a confirmed span starts with; one of ``words`` (a pattern) nearby adds ``raised``.
+
+    Only texts that contain ``sign``, and a digit if ``digits`` is set, are searched for the pattern, so every match has
+    to have them.
+    """
 
     name: str
     pattern: str
@@ -68,24 +73,27 @@ class Kind:
     words: str
     score: float = 0.6
     raised: float = 0.3
+    sign: str = ""
+    digits: bool = False
 
 
 #: Repeats are possessive, and a match begins where a run of its characters does (or the last match ended):
 #: that finds what the plain patterns find, in time that grows with the text and not with the square of a run.
+#: What stands before a match is looked at after its first digit or letters, as most characters can't begin one.
 KINDS = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", None,
-         "mail|contact|kontakt|contacto|correo|courriel"),
-    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _address, r"\bip\b|host|server|address|login"),
-    Kind("card", r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,}+", _card, "card|visa|karte|carte|tarjeta|credit"),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, "phone|call|tel|mobile|fax"),
-    Kind("iban", _iban_pattern(), _iban, "iban|account|konto|compte|cuenta"),
+         "mail|contact|kontakt|contacto|correo|courriel", sign="@"),
+    Kind("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _address, r"\bip\b|host|server|address|login", sign=".", digits=True),
+    Kind("card", r"[0-9](?<![0-9]{2})(?:[\x20-]?[0-9]){12,}+", _card, "card|visa|karte|carte|tarjeta|credit", digits=True),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, "phone|call|tel|mobile|fax", sign="+", digits=True),
+    Kind("iban", _iban_pattern(), _iban, "iban|account|konto|compte|cuenta", digits=True),
     # three groups of digits are too common to count without a word that says what they are
-    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", None, r"\bssn\b|social security", 0.2, 0.6),
+    Kind("ssn", r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", None, r"\bssn\b|social security", 0.2, 0.6, sign="-", digits=True),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def _proposed(text: Column, pattern: str) -> Column:
+def _proposed(text: Column, pattern: str, sign: str) -> Column:
     """All matches with their places: the pieces between matches and the matches add up to the text."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
     none = F.array().cast("array<struct<start:long,end:long,match:string>>")
@@ -98,11 +106,11 @@ def _proposed(text: Column, pattern: str) -> Column:
 
     first = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
     spans = F.aggregate(pieces, first, place, lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["match"].isNotNull())).otherwise(none)
+    return F.when(text.contains(sign) & text.rlike(pattern), F.filter(spans, lambda s: s["match"].isNotNull())).otherwise(none)
 
 
 def _found(text: Column, kind: Kind) -> Column:
-    confirmed = _proposed(text, kind.pattern)
+    confirmed = _proposed(text, kind.pattern, kind.sign)
     if kind.confirm:
         confirmed = F.filter(confirmed, lambda s: kind.confirm(s["match"]))
 
@@ -126,7 +134,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     by one.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    spans = F.concat(*[_found(text, k) for k in kinds])
+    at = F.lit(0).cast("long")
+    none = F.array_repeat(F.struct(F.lit("").alias("kind"), at.alias("start"), at.alias("end"), F.lit(0.0).alias("score")), 0)
+    parts = []
+    for digits, some in groupby(kinds, lambda k: k.digits):
+        found = F.concat(*[_found(text, k) for k in some])
+        # a text without digits is read once here, and not once for each kind
+        parts.append(F.when(text.rlike("[0-9]"), found).otherwise(none) if digits else found)
+    spans = F.concat(*parts)
     return docs.select(F.col(id_col), F.filter(spans, lambda s: s["score"] >= least_score).alias("found"))
 
 
