op8_exact_dedup, pipeline: shuffle only texts whose digest repeats

Symptom: Finding copies shuffled 826 MB for 0.51 GB of documents.
Evidence: 770 MB of that came from comparing texts in full within each digest, though most digests belong to one document only and have nothing to compare.
Fix: The comparison joins the digests that repeat, and Spark filters texts by them with a Bloom filter of at most 8 MB before the shuffle; without repeated digests the comparison is left out.
Effect: at 0.6 GB of input CPU 514 -> 438 s, shuffle 0.98 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.34 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 169 -> 101 MB; at 6 GB of input CPU 1529 -> 1278 s, shuffle 9.92 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 12.62 -> 13.33 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 237 -> 169 MB; with hot keys, at 0.6 GB of input CPU 382 -> 440 s, shuffle 0.29 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.46 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -21,6 +21,21 @@ STATE_SETTINGS = {
 }
 
 
+def filter_settings(repeated: int) -> dict[str, str]:
+    """Settings that let Spark put a Bloom filter of ``repeated`` joined digests ahead of the shuffle of texts.
+
+    It has 16 bits for each of them, up to Spark's limit of 8 MB. Beyond four million it lets more texts pass, and the
+    join decides.
+    """
+    bloom = "spark.sql.optimizer.runtime.bloomFilter"
+    return {
+        f"{bloom}.enabled": "true", f"{bloom}.applicationSideScanSizeThreshold": "0", f"{bloom}.creationSideThreshold": str(2**62),
+        f"{bloom}.expectedNumItems": str(repeated), f"{bloom}.numBits": str(16 * repeated),
+        # a check for NULL, which the join implies, would work out each digest once more
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+
+
 def normalised(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; NULL is empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, " ")
@@ -43,14 +58,14 @@ def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
                         rows.alias("group_size"))
 
 
-def collided(texts: DataFrame) -> DataFrame:
-    """Digests that stand for different texts, found by comparing whole texts within each digest.
+def collided(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Digests that stand for different texts, found by comparing whole texts within each ``repeated`` digest.
 
     All texts of a digest are equal if the smallest and the largest are; tasks send one row per digest, so
     a text with very many copies costs no more than another.
     """
     ends = texts.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
-    return ends.filter(F.col("low") != F.col("high")).select("digest")
+    return ends.filter(F.col("low") != F.col("high")).join(repeated, "digest", "left_semi").select("digest")
 
 
 def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None,
@@ -60,8 +75,8 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Texts are equal when they are so after each run of ASCII white space has become one space; NULL is empty.
     Of equal texts the row with the smallest id stays (NULL ids come first), one row only even where whole rows
     repeat. ``row_col`` names a unique number of each row, if the table has one. The digests go through the
-    stream's state in the shared folder; texts are then compared in full, and texts that share a digest without
-    being equal are told apart. An empty table gives an empty result.
+    stream's state in the shared folder; texts whose digest repeats are then compared in full, and those that
+    share it without being equal are told apart. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     base = run_dir(spark, "exact-dedup")
@@ -72,12 +87,17 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     landing.write.parquet(f"{base}/arrivals")
     arrivals = spark.read.parquet(f"{base}/arrivals")
     update_state(spark, spark.readStream.schema(arrivals.schema).parquet(f"{base}/arrivals"), f"{base}/state")
-    groups = read_state(spark, f"{base}/state")
+    groups = materialize(read_state(spark, f"{base}/state"), spark, "exact-dedup")
     columns = ["id", F.col("locator.row").alias("row"), "keep_id", "group_size", (F.col("locator.row") == F.col("keep.row")).alias("kept"), "digest"]
     found = arrivals.join(groups.withColumnRenamed("locator", "keep"), "digest").select(*columns)
 
+    repeated = groups.filter("group_size > 1")
+    count = repeated.count()
+    if not count:
+        return found
     texts = docs.select(digest(text).alias("digest"), text.alias("text"), F.col(id_col).alias("id"), row.alias("row"))
-    mixed = materialize(collided(texts), spark, "exact-dedup")
+    with settings(spark, filter_settings(count)):
+        mixed = materialize(collided(texts, repeated), spark, "exact-dedup")
     if mixed.isEmpty():
         return found
     apart = materialize(texts.join(mixed, "digest", "left_semi"), spark, "exact-dedup")
